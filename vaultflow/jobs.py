@@ -50,7 +50,7 @@ def register_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def register_vaults(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).vaults.select(*VAULT_COLUMNS[:2], "vault_address", *VAULT_COLUMNS[2:])
+    return _data(spark, base).vaults.select(*VAULT_COLUMNS)
 
 
 def vault_dimension(spark: SparkSession, base: str) -> DataFrame:
@@ -385,3 +385,35 @@ def redeem_propensity(spark: SparkSession, base: str) -> DataFrame:
 
 def tvl_forecast(spark: SparkSession, base: str) -> DataFrame:
     return analytics.tvl_forecast(_data(spark, base))
+
+
+# streams and the full refresh ------------------------------------------------------
+
+def stream_ingest_vault_logs(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.jobs import stream_ingest_vault_logs as run
+    return run(spark, base)
+
+
+def stream_request_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.jobs import stream_request_lifecycle as run
+    return run(spark, base)
+
+
+def stream_vault_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.jobs import stream_vault_snapshots as run
+    return run(spark, base)
+
+
+def hourly_vault_flows_stream(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.jobs import hourly_vault_flows_stream as run
+    return run(spark, base)
+
+
+def stream_keeper_status(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.keeper_stream import stream_keeper_status as run
+    return run(spark, base)
+
+
+def refresh_vault_tables(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.plans.refresh import refresh_vault_tables as run
+    return run(spark, base)

@@ -22,11 +22,14 @@ from vaultflow.sources.tables import InputTables
 
 class VaultData:
     def __init__(self, spark: SparkSession, base: str, headroom: int = DEFAULT_HEADROOM,
-                 materialize: bool = True):
+                 materialize: bool = True, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.inputs = InputTables(spark, base)
         self.headroom = headroom
         self.materialize = materialize
+        # Input tables supplied as DataFrames instead of files (for example the
+        # logs a stream has staged so far).
+        self.overrides = dict(overrides or {})
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and read it back.
@@ -44,7 +47,9 @@ class VaultData:
 
     def __getattr__(self, name: str):
         # raw input tables by name: data.raw_logs, data.blocks, ...
-        if name != "inputs" and name in _INPUT_NAMES:
+        if name not in ("inputs", "overrides") and name in _INPUT_NAMES:
+            if name in self.overrides:
+                return self.overrides[name]
             return self.inputs.read(name)
         raise AttributeError(name)
 
