@@ -20,7 +20,9 @@ TWO_POW_64 = 18446744073709551616
 
 
 def strip_0x(text: Column) -> Column:
-    return F.lower(F.regexp_replace(text, r"^0[xX]", ""))
+    """Lower-case hex without a leading ``0x``."""
+    low = F.lower(text)
+    return F.when(low.startswith("0x"), F.substring(low, 3, 1 << 20)).otherwise(low)
 
 
 def data_word(data: Column, index: int) -> Column:
@@ -29,10 +31,15 @@ def data_word(data: Column, index: int) -> Column:
 
 
 def word_overflows(word: Column) -> Column:
-    """True when the unsigned word is 10^38 or more."""
-    significant = F.regexp_replace(word, r"^0+", "")
-    width = F.length(significant)
-    return (width > 32) | ((width == 32) & (significant >= F.lit(DECIMAL38_LIMIT_HEX)))
+    """True when the unsigned word (64 lower-case hex digits) is 10^38 or more.
+
+    10^38 needs 127 bits, so a smaller word has 32 leading zero digits and
+    its low 32 digits sort below the limit's hex text; both are plain
+    string comparisons.
+    """
+    padded = F.lpad(word, 64, "0")
+    return ((F.substring(padded, 1, 32) != F.lit("0" * 32))
+            | (F.substring(padded, 33, 32) >= F.lit(DECIMAL38_LIMIT_HEX)))
 
 
 def word_to_decimal(word: Column) -> Column:

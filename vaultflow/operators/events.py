@@ -188,9 +188,17 @@ def with_decoded_args(logs: DataFrame) -> DataFrame:
     helpers = []
     for slot in words:
         w = F.col(f"__{slot}")
-        helpers += [word_overflows(w).alias(f"__{slot}_ovf"),
-                    word_to_decimal(w).alias(f"__{slot}_dec"),
-                    word_to_address(w).alias(f"__{slot}_addr")]
+        # convert a slot only for the events that hold that type in it
+        as_uint = [sp.name for sp in EVENT_SPECS
+                   for arg, sl in _word_slots(sp) if sl == slot and arg.abi == "uint256"]
+        as_uint += ["StateUpdated"] if slot == "d0" else []
+        as_addr = [sp.name for sp in EVENT_SPECS
+                   for arg, sl in _word_slots(sp) if sl == slot and arg.abi == "address"]
+        uses_uint = name_col.isin(*as_uint) if as_uint else F.lit(False)
+        uses_addr = name_col.isin(*as_addr) if as_addr else F.lit(False)
+        helpers += [F.when(uses_uint, word_overflows(w)).alias(f"__{slot}_ovf"),
+                    F.when(uses_uint, word_to_decimal(w)).alias(f"__{slot}_dec"),
+                    F.when(uses_addr, word_to_address(w)).alias(f"__{slot}_addr")]
     out = out.select("*", *helpers)
     out = out.withColumn(
         "event_type", _switch([(s.name, F.lit(s.event_type)) for s in EVENT_SPECS], name_col))

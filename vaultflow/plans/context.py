@@ -8,6 +8,7 @@ the part of the model it touches, and Catalyst prunes the rest.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +33,21 @@ class VaultData:
         self.overrides = dict(overrides or {})
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to the shared checkpoint folder and read it back.
-
-        The decoded vault logs feed every fact table, lifecycle and metric;
-        without a cut each branch of a report would rebuild the decode plan
-        (and Spark would re-plan it many times over). The checkpoint is a
-        reliable one in ``spark.checkpoint.dir``, so a lost executor does
-        not force a recompute from raw logs.
+        """Write ``df`` once as Parquet under the shared checkpoint folder, read it back.
+
+        The decoded vault logs feed every fact table, lifecycle and metric,
+        and the request lifecycles and snapshot model feed most reports;
+        without a cut each branch of a report would rebuild them (and Spark
+        would re-plan them many times over). A written table (rather than
+        an RDD checkpoint) is columnar, so later reads prune columns and
+        push filters down; it sits in shared storage, so a lost executor
+        does not force a recompute from raw logs.
         """
         if not self.materialize:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = f"{checkpoint_dir(self.spark)}/vaultflow/work/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def __getattr__(self, name: str):
         # raw input tables by name: data.raw_logs, data.blocks, ...
@@ -129,13 +133,13 @@ class VaultData:
     @cached_property
     def deposit_requests_tx(self) -> DataFrame:
         """Final deposit requests plus the request's transaction hash."""
-        return lifecycle.build_deposit_requests(self.requests, self.settlements, self.signals,
-                                                self.claims, extra=("transaction_hash",))
+        return self._cut(lifecycle.build_deposit_requests(self.requests, self.settlements, self.signals,
+                                                          self.claims, extra=("transaction_hash",)))
 
     @cached_property
     def redeem_requests_tx(self) -> DataFrame:
-        return lifecycle.build_redeem_requests(self.requests, self.settlements, self.claims,
-                                               extra=("transaction_hash",))
+        return self._cut(lifecycle.build_redeem_requests(self.requests, self.settlements, self.claims,
+                                                         extra=("transaction_hash",)))
 
     @cached_property
     def deposit_requests(self) -> DataFrame:
@@ -160,7 +164,8 @@ class VaultData:
     # snapshots and state ------------------------------------------------
     @cached_property
     def snapshot_model(self) -> DataFrame:
-        return snapshots.snapshot_model(self.settlements, self.changes, self.vaults, self.deployments)
+        return self._cut(snapshots.snapshot_model(self.settlements, self.changes, self.vaults,
+                                                  self.deployments))
 
     @cached_property
     def snapshots(self) -> DataFrame:
