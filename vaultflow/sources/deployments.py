@@ -10,6 +10,48 @@ FACTORY_COLUMNS = ("chain_id", "vault_address", "silo_address", "genesis_block_n
                    "entrance_rate", "exit_rate")
 
 
+# Reference SQL (DuckDB dialect) of deployment discovery; tests compare with it.
+DISCOVER_DEPLOYMENTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT chain_id, tx_hash, block_number, trace_address, upper(type) AS type,
+         lower(to_address) AS to_address FROM traces),
+p AS (
+  SELECT *, CASE WHEN coalesce(trace_address, '') = '' THEN []::INTEGER[]
+                 ELSE list_transform(string_split(trace_address, ','), lambda x: trim(x)::INTEGER) END AS path
+  FROM t WHERE to_address IS NOT NULL),
+silo AS (
+  SELECT chain_id, tx_hash, arg_min(to_address, path) AS silo_address, min(path) AS silo_path,
+         min(block_number) AS block_number
+  FROM p WHERE type = 'CREATE' GROUP BY 1, 2),
+vault AS (
+  SELECT p.chain_id, p.tx_hash, arg_max(p.to_address, p.path) AS vault_address
+  FROM p JOIN silo s ON p.chain_id = s.chain_id AND p.tx_hash = s.tx_hash
+  WHERE p.type = 'CREATE2' AND p.path < s.silo_path GROUP BY 1, 2),
+per_tx AS (
+  SELECT v.chain_id, v.vault_address, s.silo_address, s.block_number AS genesis_block_number, v.tx_hash
+  FROM vault v JOIN silo s ON v.chain_id = s.chain_id AND v.tx_hash = s.tx_hash),
+first_tx AS (
+  SELECT chain_id, vault_address,
+         arg_min(silo_address, (genesis_block_number, tx_hash)) AS silo_address,
+         min(genesis_block_number) AS genesis_block_number,
+         arg_min(tx_hash, (genesis_block_number, tx_hash)) AS tx_hash
+  FROM per_tx GROUP BY 1, 2),
+s AS (SELECT *, lower(vault_address) AS va FROM deployment_settings),
+latest AS (
+  SELECT s.chain_id, s.va,
+         bool_and(coalesce(continue_indexing, true)) AS continue_indexing,
+         bool_and(coalesce(keeper_bot_enabled, true)) AS keeper_bot_enabled,
+         max(entrance_rate) AS entrance_rate, max(exit_rate) AS exit_rate
+  FROM s JOIN (SELECT chain_id, va, max(updated_at) AS u FROM s GROUP BY 1, 2) m
+    ON s.chain_id = m.chain_id AND s.va = m.va AND s.updated_at = m.u
+  GROUP BY 1, 2)
+SELECT f.chain_id, f.vault_address, f.silo_address, f.genesis_block_number, f.tx_hash,
+       coalesce(l.continue_indexing, true) AS continue_indexing,
+       coalesce(l.keeper_bot_enabled, true) AS keeper_bot_enabled, l.entrance_rate, l.exit_rate
+FROM first_tx f LEFT JOIN latest l ON f.chain_id = l.chain_id AND f.vault_address = l.va
+"""
+
+
 def trace_path(trace_address):
     """``'1,10'`` -> [1, 10]; the root's empty text -> []. Arrays of ints
     compare lexicographically with a prefix first, i.e. in depth-first order."""

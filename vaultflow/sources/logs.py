@@ -14,6 +14,30 @@ RAW_COLUMNS = ("chain_id", "address", "block_number", "log_index", "transaction_
                "topic0", "topic1", "topic2", "topic3", "data")
 DEFAULT_HEADROOM = 4
 
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# jobs below return; tests compare the Spark results with it.
+DEDUP_LOGS_SQL = """
+SELECT chain_id, block_number, log_index, any_value(address) AS address,
+       any_value(transaction_hash) AS transaction_hash, any_value(topic0) AS topic0,
+       any_value(topic1) AS topic1, any_value(topic2) AS topic2, any_value(topic3) AS topic3,
+       any_value(data) AS data, count(*) AS copies
+FROM raw_logs GROUP BY chain_id, block_number, log_index
+"""
+
+CONFIRMED_LOGS_SQL = """
+SELECT l.chain_id, l.block_number, l.log_index, l.address,
+       coalesce(l.block_number > h.head_block - 4, true) AS held
+FROM raw_logs l LEFT JOIN heads h ON l.chain_id = h.chain_id
+"""
+
+ATTACH_BLOCK_TIME_SQL = """
+WITH logs AS (SELECT DISTINCT chain_id, block_number, log_index FROM raw_logs),
+     b AS (SELECT chain_id, block_number, min(timestamp) AS ts FROM blocks GROUP BY 1, 2)
+SELECT l.chain_id, l.block_number, l.log_index, make_timestamp(b.ts * 1000000) AS event_timestamp,
+       b.ts IS NULL AS missing_block
+FROM logs l LEFT JOIN b ON l.chain_id = b.chain_id AND l.block_number = b.block_number
+"""
+
 
 def scan_logs(raw_logs: DataFrame, contracts: DataFrame, topics: Iterable[str],
               from_block: int | None = None, to_block: int | None = None) -> DataFrame:

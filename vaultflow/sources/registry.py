@@ -9,6 +9,16 @@ from vaultflow.functions.ids import vault_id_col
 from vaultflow.sources.schemas import AMOUNT, PRICE
 
 
+# Reference SQL (DuckDB dialect) of the chains dimension; tests compare with it.
+REGISTER_CHAINS_SQL = """
+SELECT chainId AS chain_id, name,
+       CASE WHEN coalesce(testnet, false) THEN 'testnet' ELSE 'mainnet' END AS network_type,
+       nativeCurrency_symbol AS native_currency_symbol,
+       json_extract_string(explorers, '$[0].url') AS explorer_url
+FROM chain_registry WHERE chainId IN (SELECT chain_id FROM traces)
+"""
+
+
 def register_chains(chain_registry: DataFrame, traces: DataFrame) -> DataFrame:
     """Chains dimension for every registry chain that has a deployment trace."""
     used = traces.select("chain_id").distinct()
