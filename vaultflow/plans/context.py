@@ -60,7 +60,7 @@ class VaultData:
     # dimensions ---------------------------------------------------------
     @cached_property
     def deployments(self) -> DataFrame:
-        return dep.discover_deployments(self.traces, self.deployment_settings)
+        return self._cut(dep.discover_deployments(self.traces, self.deployment_settings))
 
     @cached_property
     def chains(self) -> DataFrame:
@@ -72,7 +72,7 @@ class VaultData:
 
     @cached_property
     def vaults(self) -> DataFrame:
-        return registry.register_vaults(self.deployments, self.vault_reads, self.tokens)
+        return self._cut(registry.register_vaults(self.deployments, self.vault_reads, self.tokens))
 
     @cached_property
     def vault_dim(self) -> DataFrame:
