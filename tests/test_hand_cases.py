@@ -157,3 +157,38 @@ def test_trace_discovery(spark):
     assert [(r.vault_address, r.silo_address, r.genesis_block_number, r.continue_indexing) for r in out] == [
         ("0xb", "0xc", 50, True)]
     assert F is not None
+
+
+def test_rule_options_narrow_cancels_and_referrals(spark):
+    d = decoded(spark, [
+        (1, 0, "deposit_request", 0, dep(ALICE, rid=9)),
+        (1, 1, "deposit_request", 0, dep(BOB, rid=9)),
+        (2, 0, "deposit_canceled", 1, {"request_id": Decimal(9), "controller": BOB}),
+        (3, 0, "referral", 2, {"owner": ALICE, "referral": REFERRER, "request_id": Decimal(5),
+                               "assets": Decimal(1)}),
+    ])
+    out = {(r.block_number, r.log_index): r for r in lifecycle.build_deposit_requests(
+        lifecycle.request_rows(d), facts.settlement_facts(d), facts.request_signal_facts(d),
+        facts.claim_logs(d), match_controller=True, match_request_id=True).collect()}
+    assert out[(1, 0)].status == "pending" and out[(1, 1)].status == "canceled"
+    assert out[(1, 0)].referral_address is None
+
+
+def test_initial_mark(spark):
+    events = [(1 + h, 0, "settle_deposit", h, settle(a, 1_000_000_000))
+              for h, a in [(0, 1_000_000_000), (12, 1_001_000_000)]]
+    d = decoded(spark, events)
+    vaults = spark.createDataFrame([(1, VAULT, 200, 2000)],
+                                   "chain_id int, vault_address string, management_rate int, performance_rate int")
+    deps = spark.createDataFrame([], "chain_id int, vault_address string, entrance_rate int, exit_rate int")
+    m = {r.block_number: r for r in snapshots.snapshot_model(
+        facts.settlement_facts(d), facts.vault_change_facts(d), vaults, deps, initial_mark="1").collect()}
+    assert m[13].mark_before == Decimal("1") and m[13].performance_fee == Decimal("200000.000000")
+
+
+def test_append_events_is_idempotent(spark):
+    from vaultflow.operators.ingest import append_events
+    stored = spark.createDataFrame([(1, 10, 0, "a")], "chain_id int, block_number bigint, log_index int, v string")
+    batch = spark.createDataFrame([(1, 10, 0, "a"), (1, 10, 1, "b"), (1, 10, 1, "b")],
+                                  "chain_id int, block_number bigint, log_index int, v string")
+    assert [tuple(r) for r in append_events(stored, batch).collect()] == [(1, 10, 1, "b")]

@@ -120,3 +120,13 @@ def event_ids(headers: DataFrame) -> DataFrame:
             .withColumn("vault_id", vid)
             .withColumn("event_id", event_id_col(F.col("vault_id"), F.col("block_number"),
                                                  F.col("log_index"))))
+
+
+def append_events(existing: DataFrame, batch: DataFrame, key: tuple[str, ...] = LOG_KEY) -> DataFrame:
+    """Rows of ``batch`` to append to ``existing``: replayed keys are not stored twice.
+
+    The batch is de-duplicated on its key and anti-joined with the stored
+    keys, so appending the result is idempotent.
+    """
+    fresh = batch.dropDuplicates(list(key))
+    return fresh.join(existing.select(*key), list(key), "left_anti")

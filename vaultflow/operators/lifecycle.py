@@ -58,27 +58,28 @@ def settle_requests(requests: DataFrame, settlements: DataFrame, bucket_width: i
 
 
 def cancel_requests(deposit_requests: DataFrame, signals: DataFrame,
-                    bucket_width: int | None = None) -> DataFrame:
+                    bucket_width: int | None = None, match_controller: bool = False) -> DataFrame:
     """Later cancels sharing each deposit request's id in its vault.
 
-    Controller and status are ignored, so one cancel hits every earlier
-    request with that id. Requests without an id match nothing.
+    By default controller and status are ignored, so one cancel hits every
+    earlier request with that id (the contracts' own behaviour);
+    ``match_controller=True`` also requires the cancel's controller to be
+    the request's. Requests without an id match nothing.
     """
     bucket = block_bucket(bucket_width) if bucket_width else block_bucket()
+    group = [*VAULT, "request_id"] + (["controller_address"] if match_controller else [])
     keyed = deposit_requests.filter(F.col("request_id").isNotNull())
-    none = struct_null = F.lit(None).cast("struct<b:bigint,l:int,t:timestamp_ntz>")
-    reqs = keyed.select(*VAULT, "request_id", *POS, F.lit(True).alias("is_request"), none.alias("hit"))
+    none = F.lit(None).cast("struct<b:bigint,l:int,t:timestamp_ntz>")
+    reqs = keyed.select(*group, *POS, F.lit(True).alias("is_request"), none.alias("hit"))
     cancels = (signals.filter((F.col("signal_type") == "cancel") & F.col("request_id").isNotNull())
-               .select(*VAULT, "request_id", *POS, F.lit(False).alias("is_request"),
-                       _pos_time().alias("hit")))
+               .select(*group, *POS, F.lit(False).alias("is_request"), _pos_time().alias("hit")))
     hit = F.col("hit")
     scanned = ordered_scan(
-        reqs.unionByName(cancels), [*VAULT, "request_id"], POS,
+        reqs.unionByName(cancels), group, POS,
         [Scan("c1", hit, "last"), Scan("cl", hit, "max"),
          Scan("n", F.when(hit.isNotNull(), F.lit(1)).cast("bigint"), "sum")],
         bucket, descending=True)
     matched = scanned.filter("is_request").select("chain_id", "block_number", "log_index", "c1", "cl", "n")
-    del struct_null
     return (deposit_requests.select("chain_id", "block_number", "log_index", "vault_address")
             .join(matched, KEY, "left")
             .select("chain_id", "block_number", "log_index", "vault_address",
@@ -119,20 +120,25 @@ def complete_requests(requests: DataFrame, settled: DataFrame, claims: DataFrame
                     F.col("k.t").alias("completed_at")))
 
 
-def attribute_referrals(deposit_requests: DataFrame, signals: DataFrame) -> DataFrame:
-    """Referrer of the owner's last later referral in the vault, any request id.
+def attribute_referrals(deposit_requests: DataFrame, signals: DataFrame,
+                        match_request_id: bool = False) -> DataFrame:
+    """Referrer of the owner's last later referral in the vault.
 
-    The last referral of an owner in a vault is the last candidate for every
-    earlier request of that owner, so a grouped maximum (partially
-    aggregated before the shuffle) replaces a scan.
+    By default any request id matches, so a referral rewrites all earlier
+    requests of its owner (the contracts' own behaviour);
+    ``match_request_id=True`` restricts it to requests with its id. The last
+    referral of a group is the last candidate for every earlier request of
+    the group, so a grouped maximum (partially aggregated before the
+    shuffle) replaces a scan.
     """
+    group = [*VAULT, "owner_address"] + (["request_id"] if match_request_id else [])
     last = (signals.filter((F.col("signal_type") == "referral") & F.col("owner_address").isNotNull())
-            .groupBy(*VAULT, "owner_address")
+            .groupBy(*group)
             .agg(F.max(F.struct(F.col("block_number").alias("b"), F.col("log_index").alias("l"),
                                 F.col("referral_address").alias("r"),
                                 F.col("event_timestamp").alias("t"))).alias("ref")))
-    joined = deposit_requests.select(*KEY, "vault_address", "owner_address").join(
-        last, [*VAULT, "owner_address"], "left")
+    joined = deposit_requests.select(*KEY, *[c for c in group if c != "chain_id"]).join(
+        last, group, "left")
     later = F.col("ref").isNotNull() & (
         F.struct(F.col("ref.b"), F.col("ref.l")) > F.struct(F.col("block_number"), F.col("log_index")))
     return joined.select("chain_id", "block_number", "log_index", "vault_address",
@@ -149,13 +155,19 @@ REDEEM_REQUEST_COLUMNS = ("chain_id", "vault_address", "block_number", "log_inde
 
 
 def build_deposit_requests(requests: DataFrame, settlements: DataFrame, signals: DataFrame,
-                           claims: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Final deposit requests: status, settlement time, last update, referrer."""
+                           claims: DataFrame, extra: tuple[str, ...] = (),
+                           match_controller: bool = False, match_request_id: bool = False) -> DataFrame:
+    """Final deposit requests: status, settlement time, last update, referrer.
+
+    ``match_controller`` and ``match_request_id`` narrow which cancels and
+    referrals rewrite a request (see ``cancel_requests`` and
+    ``attribute_referrals``); both are off by default.
+    """
     dep = requests.filter(F.col("side") == "deposit")
     settled = settle_requests(dep, settlements)
     done = complete_requests(dep, settled, claims)
-    cancels = cancel_requests(dep, signals)
-    refs = attribute_referrals(dep, signals)
+    cancels = cancel_requests(dep, signals, match_controller=match_controller)
+    refs = attribute_referrals(dep, signals, match_request_id=match_request_id)
     r = (dep.join(settled.drop("side", "vault_address"), KEY, "left")
          .join(done.drop("side", "vault_address"), KEY, "left")
          .join(cancels.drop("vault_address"), KEY, "left")

@@ -110,12 +110,17 @@ def _eligible(df: DataFrame) -> DataFrame:
     return df.withColumn("eligible", F.coalesce(ok, F.lit(False)))
 
 
-def high_water_mark(anchored: DataFrame) -> DataFrame:
-    """Running high-water mark over earlier eligible snapshots, from 0."""
+def high_water_mark(anchored: DataFrame, initial_mark: float | str = 0) -> DataFrame:
+    """Running high-water mark over earlier eligible snapshots.
+
+    The mark starts at ``initial_mark`` (0 by default, so the first eligible
+    snapshot is charged on its whole price).
+    """
     scanned = ordered_scan(anchored, VAULT, POS,
                            [Scan("mark_prev", F.when(F.col("eligible"), F.col("share_price")), "max")],
                            block_bucket())
-    before = F.coalesce(F.col("mark_prev"), F.lit(0).cast(PRICE)).cast(PRICE)
+    start = F.lit(str(initial_mark)).cast(PRICE)
+    before = F.greatest(F.coalesce(F.col("mark_prev"), start), start).cast(PRICE)
     return (scanned.withColumn("mark_before", before)
             .withColumn("mark_after", F.when(F.col("eligible"),
                                              F.greatest(F.col("mark_before"), F.col("share_price")))
@@ -124,13 +129,13 @@ def high_water_mark(anchored: DataFrame) -> DataFrame:
 
 
 def snapshot_model(settlements: DataFrame, changes: DataFrame, vaults: DataFrame,
-                   deployments: DataFrame) -> DataFrame:
+                   deployments: DataFrame, initial_mark: float | str = 0) -> DataFrame:
     """Settlements with price, anchor, eligibility, rates, mark and metrics."""
     priced = priced_settlements(settlements)
     anchors = nearest_snapshot_anchor(priced).drop("vault_address")
     rates = rates_as_of(settlements, changes, vaults).drop("vault_address")
     base = _eligible(priced.join(anchors, KEY, "left").join(rates, KEY, "left"))
-    marked = high_water_mark(base)
+    marked = high_water_mark(base, initial_mark)
     secs = F.timestamp_diff("SECOND", F.col("anchor_time"), F.col("event_timestamp"))
     ratio = F.try_divide(F.col("total_assets").cast("double"), F.col("total_shares").cast("double"))
     anchor_ratio = F.try_divide(F.col("anchor_total_assets").cast("double"),
