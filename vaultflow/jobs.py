@@ -319,6 +319,10 @@ def settlement_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.settlement_wait_quantiles(_data(spark, base))
 
 
+def claim_latency(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.claim_latency(_data(spark, base))
+
+
 def approx_daily_active_wallets(spark: SparkSession, base: str) -> DataFrame:
     return analytics.approx_daily_active_wallets(_data(spark, base))
 

@@ -43,6 +43,44 @@ def settlement_wait_quantiles(data: VaultData) -> DataFrame:
                     F.col("q")[2].cast("bigint").alias("p99_wait_s"), "mean_wait_s"))
 
 
+def claim_latency(data: VaultData) -> DataFrame:
+    """Claim latency and the open claim backlog per vault and side.
+
+    A settled request waits for its owner's claim (``Deposit`` /
+    ``Withdraw``); the keeper works that backlog. For requests that reached
+    settlement, per vault and side: how many were claimed, how many still
+    wait (``open_claims``) and since when (``oldest_open_settled_at``), and
+    approximate p50/p90/p99 plus exact mean and maximum seconds from
+    settlement to claim. A completed request's ``updated_at`` is its claim
+    time (a cancel makes it ``canceled`` instead). One grouped aggregate
+    over both lifecycle tables: partial aggregation runs inside each task,
+    so a hot vault costs one partial row per task, not one task.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return (df.filter(F.col("status").isin("settled", "completed"))
+                .select(*VAULT, F.lit(name).alias("side"), "status", "settled_at", "updated_at"))
+
+    rows = side(data.deposit_requests, "deposit").unionByName(side(data.redeem_requests, "redeem"))
+    done = F.col("status") == "completed"
+    latency = F.when(done, F.timestamp_diff("SECOND", F.col("settled_at"), F.col("updated_at")))
+    q = F.percentile_approx(F.col("latency"), [0.5, 0.9, 0.99], 10000)
+    return (rows.withColumn("latency", latency)
+            .groupBy(*VAULT, "side")
+            .agg(F.count(F.lit(1)).alias("settled_requests"),
+                 F.count("latency").alias("claimed_requests"),
+                 F.count(F.when(~done, F.lit(1))).alias("open_claims"),
+                 F.min(F.when(~done, F.col("settled_at"))).alias("oldest_open_settled_at"),
+                 q.alias("q"),
+                 F.avg(F.col("latency").cast("double")).alias("mean_latency_s"),
+                 F.max("latency").alias("max_latency_s"))
+            .select(*VAULT, "side", "settled_requests", "claimed_requests", "open_claims",
+                    "oldest_open_settled_at",
+                    F.col("q")[0].cast("bigint").alias("p50_latency_s"),
+                    F.col("q")[1].cast("bigint").alias("p90_latency_s"),
+                    F.col("q")[2].cast("bigint").alias("p99_latency_s"),
+                    "mean_latency_s", "max_latency_s"))
+
+
 def _activity_wallets(data: VaultData) -> DataFrame:
     req = data.requests.select("chain_id", "event_timestamp", F.col("owner_address").alias("wallet"))
     ret = data.returns.select("chain_id", "event_timestamp", F.col("owner_address").alias("wallet"))
