@@ -359,6 +359,10 @@ def performance_fee_revenue_monthly(spark: SparkSession, base: str) -> DataFrame
     return analytics.performance_fee_revenue_monthly(_data(spark, base))
 
 
+def vault_fee_accrual(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.vault_fee_accrual(_data(spark, base))
+
+
 def top_depositors(spark: SparkSession, base: str) -> DataFrame:
     return analytics.top_depositors(_data(spark, base))
 

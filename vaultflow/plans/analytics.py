@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultflow.functions.decimal_math import management_fee_udf
+from vaultflow.functions.timecols import ntz_to_epoch_seconds
 from vaultflow.operators.asof import Scan, block_bucket, ordered_scan
 from vaultflow.operators.graph import connected_components
 from vaultflow.operators.lifecycle import cancel_requests, settle_requests
@@ -216,6 +218,61 @@ def performance_fee_revenue_monthly(data: VaultData) -> DataFrame:
                  F.max("performance_fee").alias("max_fee")))
 
 
+def vault_fee_accrual(data: VaultData) -> DataFrame:
+    """Management fees accrued and performance fees charged per vault and month.
+
+    The per-snapshot management fee covers the look-back to the snapshot's
+    anchor, so consecutive snapshots overlap and their sum overstates what
+    the vault earned. Here every interval between two consecutive snapshots
+    of a vault (chain order) accrues ``assets × rate / 10000 × seconds /
+    year`` once, with the assets and management rate as they stood after
+    the earlier snapshot. An interval is cut at calendar-month boundaries
+    (UTC) and each piece is priced exactly and credited to its month, so a
+    month without snapshots still accrues. Time after a vault's last
+    snapshot has no end yet and accrues nothing. Performance fees are the
+    snapshots' charged fees, credited to the snapshot's month.
+
+    A piece whose rate or assets are unknown has a null fee; a month where
+    every piece is unknown reports a null accrual (and total).
+    """
+    snaps = data.snapshots.select(*VAULT, "block_number", "log_index", "event_timestamp",
+                                  "total_assets", "management_rate", "performance_fee")
+    state = F.struct(F.col("event_timestamp").alias("t"), F.col("total_assets").alias("a"),
+                     F.col("management_rate").alias("m"))
+    # The previous snapshot of each snapshot, by a bucketed scan so that a hot
+    # vault spreads over many tasks.
+    paired = ordered_scan(snaps.withColumn("me", state), VAULT, ["block_number", "log_index"],
+                          [Scan("prev", F.col("me"), "last")], block_bucket())
+    t0, t1 = F.col("prev.t"), F.col("event_timestamp")
+    month_starts = F.sequence(F.trunc(F.to_date(t0), "month"), F.trunc(F.to_date(t1), "month"),
+                              F.expr("INTERVAL 1 MONTH"))
+    pieces = (paired.filter(F.col("prev").isNotNull() & (t1 > t0))
+              .select(*VAULT, t0.alias("t0"), t1.alias("t1"), F.col("prev.a").alias("assets"),
+                      F.col("prev.m").alias("rate"), F.explode(month_starts).alias("month")))
+    month_ts = F.col("month").cast("timestamp_ntz")
+    start = F.greatest(F.col("t0"), month_ts)
+    end = F.least(F.col("t1"), F.add_months(F.col("month"), 1).cast("timestamp_ntz"))
+    secs = ntz_to_epoch_seconds(end) - ntz_to_epoch_seconds(start)
+    accrued = (pieces.withColumn("secs", secs)
+               .withColumn("fee", management_fee_udf("assets", "rate", "secs"))
+               .groupBy(*VAULT, "month")
+               .agg(F.sum("secs").alias("accrual_seconds"),
+                    F.sum("fee").cast(FEE).alias("accrued")))
+    charged = (snaps.withColumn("month", F.trunc(F.to_date("event_timestamp"), "month"))
+               .groupBy(*VAULT, "month")
+               .agg(F.count(F.lit(1)).alias("snapshot_count"),
+                    F.sum("performance_fee").cast(FEE).alias("performance_fee")))
+    k = [*VAULT, "month"]
+    joined = accrued.join(charged, k, "full")
+    management = F.when(F.col("accrual_seconds").isNull(), F.lit(0).cast(FEE)).otherwise(F.col("accrued"))
+    performance = F.coalesce(F.col("performance_fee"), F.lit(0).cast(FEE))
+    return joined.select(*k, F.coalesce(F.col("snapshot_count"), F.lit(0)).alias("snapshot_count"),
+                         F.coalesce(F.col("accrual_seconds"), F.lit(0)).alias("accrual_seconds"),
+                         management.alias("management_fee_accrued"),
+                         performance.alias("performance_fee"),
+                         (management + performance).cast(FEE).alias("total_fee"))
+
+
 def top_depositors(data: VaultData, k: int = 10) -> DataFrame:
     """Top owners of each vault by completed deposit assets."""
     t = data.request_totals.filter(F.col("completed_deposits") > 0)
