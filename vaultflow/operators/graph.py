@@ -1,12 +1,15 @@
 """Connected components of an undirected edge list, as iterated joins.
 
-Each round propagates the smallest label over every edge (a grouped min,
-partially aggregated before the shuffle) and then jumps each node to its
-label's label, which roughly halves path lengths per round. Rounds stop
-when no label changes; the loop only asks Spark for a count of changed
-labels. Every round cuts lineage with a reliable checkpoint so long
-chains of rounds neither grow the plan nor replay from the start after a
-lost executor.
+Edges are rewired in alternating star steps: first every node hands its
+larger neighbours to its smallest one, then every node hands its smaller
+neighbours (and itself) to the smallest of them. Components stay connected,
+each step shortens paths, and the edges end as one star per component whose
+centre is the component's smallest node; the number of rounds grows with the
+logarithm of the longest path. A node's smallest neighbour comes from a
+grouped minimum, combined in each task before the shuffle, and returns to
+the edges by a join that adaptive execution can split, so a hub with a third
+of all edges does not land in one task. Each round is written and read back:
+lineage stays short, sizes are known, and a lost executor replays one round.
 """
 
 from __future__ import annotations
@@ -14,38 +17,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from vaultflow.session import WorkFolder
 
 
-def connected_components(edges: DataFrame, group: list[str], src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, group: list[str], src: str = "src",
+                         dst: str = "dst") -> DataFrame:
     """(group..., node, label) where label is the component's smallest node.
 
     ``edges`` holds (group..., src, dst); direction is ignored and groups
-    (for example chains) never connect.
+    (for example chains) never connect. An edge from a node to itself gives
+    that node a component of its own; edges with a null end are ignored.
     """
-    both = (edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct())
-    nodes = both.select(*group, F.col("a").alias("node")).distinct()
-    labels = (both.groupBy(*group, F.col("a").alias("node"))
-              .agg(F.least(F.min("b"), F.first("a")).alias("label")))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # propagate: every node takes the smallest label among itself and its neighbours
-        spread = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"),
-                            [*group, "b"])
-                  .groupBy(*group, F.col("a").alias("node")).agg(F.min("lb").alias("nb")))
-        step = (labels.join(spread, [*group, "node"], "left")
-                .select(*group, "node", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        # jump: a node's label becomes its label's label
-        jumped = (step.join(step.select(*group, F.col("node").alias("label"), F.col("label").alias("l2")),
-                            [*group, "label"], "left")
-                  .select(*group, "node", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), [*group, "node"])
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return nodes.join(labels, [*group, "node"])
+    work = WorkFolder(edges.sparkSession, "components")
+    a, b = F.col(src), F.col(dst)
+    start = work.keep(edges.filter(a.isNotNull() & b.isNotNull())
+                      .select(*group, F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
+                      "edges")
+    links, state, rounds = start.filter("u != v"), None, 0
+    while (new_state := _fingerprint(links, group)) != state:
+        state, rounds = new_state, rounds + 1
+        links = work.keep(_small_star(_large_star(links, group), group), f"round{rounds}")
+        if rounds > 1:
+            work.drop(f"round{rounds - 1}")
+    ends = (links.select(*group, F.col("u").alias("node"), F.col("v").alias("label"))
+            .unionByName(start.select(*group, F.col("u").alias("node"), F.col("u").alias("label")))
+            .unionByName(start.select(*group, F.col("v").alias("node"), F.col("v").alias("label"))))
+    return ends.groupBy(*group, "node").agg(F.min("label").alias("label"))
+
+
+def _fingerprint(links: DataFrame, group: list[str]) -> tuple:
+    """Number of edges and an order-free hash of them: equal when nothing moved."""
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*group, "u", "v")),
+                    F.sum(F.xxhash64("u", "v", *group).bitwiseAND(F.lit((1 << 31) - 1)))).first()
+    return tuple(row)
+
+
+def _large_star(links: DataFrame, group: list[str]) -> DataFrame:
+    """Every node links its larger neighbours to the smallest node it knows."""
+    both = links.unionByName(links.select(*group, F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy(*group, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.join(least, [*group, "u"]).filter("v > u")
+            .select(*group, F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame, group: list[str]) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    least = links.groupBy(*group, "u").agg(F.min("v").alias("m"))
+    moved = (links.join(least, [*group, "u"]).filter("v != m")
+             .select(*group, F.col("v").alias("u"), F.col("m").alias("v")))
+    return moved.unionByName(least.select(*group, "u", F.col("m").alias("v"))).distinct()

@@ -8,7 +8,6 @@ the part of the model it touches, and Catalyst prunes the rest.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from vaultflow.operators import facts, ingest, lifecycle, positions, snapshots
 from vaultflow.sources import deployments as dep
 from vaultflow.sources import registry
 from vaultflow.sources.logs import DEFAULT_HEADROOM
-from vaultflow.session import checkpoint_dir
+from vaultflow.session import WorkFolder
 from vaultflow.sources.tables import InputTables
 
 
@@ -31,6 +30,8 @@ class VaultData:
         # Input tables supplied as DataFrames instead of files (for example the
         # logs a stream has staged so far).
         self.overrides = dict(overrides or {})
+        self._work: WorkFolder | None = None
+        self._tables = 0
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once as Parquet under the shared checkpoint folder, read it back.
@@ -45,9 +46,10 @@ class VaultData:
         """
         if not self.materialize:
             return df
-        path = f"{checkpoint_dir(self.spark)}/vaultflow/work/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        if self._work is None:
+            self._work = WorkFolder(self.spark, "model")
+        self._tables += 1
+        return self._work.keep(df, f"t{self._tables}")
 
     def __getattr__(self, name: str):
         # raw input tables by name: data.raw_logs, data.blocks, ...

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import atexit
+import contextlib
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins whose
@@ -31,11 +37,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Streams keep their progress there and batch jobs write their tables
-    below it. The setting must name storage every executor can reach.
+    below it. The setting must name storage every executor can reach. Only
+    a local master, whose executors share the driver's disk, may leave it
+    unset: a fresh temporary folder is then set for the session.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="vaultflow-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -43,3 +54,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "that write tables or keep stream progress")
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+class WorkFolder:
+    """Intermediate tables of one job, below the shared checkpoint folder.
+
+    ``keep`` writes a DataFrame once as Parquet and returns the reread table,
+    which cuts lineage, gives the optimizer true sizes and survives lost
+    executors. ``drop`` removes a table that later steps no longer need;
+    whatever is left goes when the driver's Python process ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = f"{checkpoint_dir(spark)}/vaultflow/work/{job}-{uuid.uuid4().hex}"
+        atexit.register(self._close)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str) -> None:
+        self._delete(f"{self.path}/{name}")
+
+    def _delete(self, path: str) -> None:
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+    def _close(self) -> None:
+        if self.spark.sparkContext._jsc is not None:
+            with contextlib.suppress(Exception):  # the JVM may be gone at exit
+                self._delete(self.path)
