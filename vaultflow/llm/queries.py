@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultflow.llm import bpe, packing
+from vaultflow.llm import bpe, language, packing, quality, toxicity
+from vaultflow.llm.training import in_fold
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +20,29 @@ def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack_documents(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labelled rows.
+
+    ``held_out`` marks the other fifth, on which the scores can be judged.
+    """
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.train_toxicity(docs, labels.filter(~in_fold("doc_id", 5, 0)))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", "predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the rows; ``held_out`` marks the others."""
+    docs = documents(spark, folder)
+    model = language.train_language(docs.filter(~in_fold("doc_id", 3, 1)))
+    return (language.identify_language(docs, model)
+            .select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from two thirds of the labelled rows; ``held_out`` marks the others."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~in_fold("doc_id", 3, 1))
+    return (quality.quality_scores(documents(spark, folder), labels)
+            .select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", "predicted"))
