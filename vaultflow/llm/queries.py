@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultflow.llm import bpe, language, packing, quality, toxicity
+from vaultflow.llm import bpe, language, neighbours, packing, pages, quality, toxicity
 from vaultflow.llm.training import in_fold
 
 
@@ -46,3 +47,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~in_fold("doc_id", 3, 1))
     return (quality.quality_scores(documents(spark, folder), labels)
             .select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", "predicted"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest_neighbours(rows, F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
