@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.llm import bpe, language, neighbours, packing, pages, quality, toxicity
+from vaultflow.llm.near_duplicates import near_duplicate_groups
 from vaultflow.llm.training import in_fold
 
 
@@ -58,3 +59,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and the one that stays of each."""
+    return near_duplicate_groups(documents(spark, folder))
