@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm import bpe, language, neighbours, packing, pages, quality, toxicity
 from vaultflow.llm.near_duplicates import near_duplicate_groups
+from vaultflow.llm.repeats import remove_repeats
 from vaultflow.llm.training import in_fold
 
 
@@ -64,3 +65,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and the one that stays of each."""
     return near_duplicate_groups(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    return remove_repeats(documents(spark, folder)).drop("kept")
