@@ -207,3 +207,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     component = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group, with all its columns; rows without a doc_id stay."""
+    kept = near_duplicate_groups(docs).filter("kept").select("doc_id").distinct()
+    return (docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+            .unionByName(docs.filter("doc_id IS NULL")))

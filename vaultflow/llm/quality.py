@@ -168,3 +168,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     statistics = WorkFolder(docs.sparkSession, "quality").keep(document_statistics(docs), "statistics")
     return score_quality(statistics, train_quality(statistics, labels))
+
+
+def drop_poor(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents, with all their columns, that score 0.5 or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.calibrated[shared.value.steps(text_statistics(batch.column("text")))] >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -240,7 +240,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
         spans = batch.column("spans")
@@ -258,18 +258,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             for c, x in zip(out, (len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore"))):
                 out[c].append(x)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(out[c], pa.string() if c.startswith("kept") else pa.int64()) for c in out)], ["doc_id", *out])
+        yield pa.RecordBatch.from_arrays([*map(batch.column, columns), *(pa.array(out[c], pa.string() if c.startswith("kept") else pa.int64()) for c in out)], [*columns, *out])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Every text without the bytes that lie in a window occurring elsewhere too.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
+    Returns the columns in ``keep``, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
     the remaining bytes) and kept (the remaining text, without characters that a
     cut has broken). A window is ``MIN_BYTES`` bytes of UTF-8 within one text; it
     repeats if it starts at another place of the corpus, the same text included,
     and all its places go. Null texts count as empty; every row gives one row.
     """
-    rows = docs.select("doc_id", "text", row_key().alias("row")).join(repeated_spans(docs), "row", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    kept = docs.select(*keep).schema
+    rows = (docs.select(*dict.fromkeys([*keep, "text"]), row_key().alias("text_row"))
+            .join(repeated_spans(docs).withColumnRenamed("row", "text_row"), "text_row", "left"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
+                        "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"])
+    return rows.select(*dict.fromkeys([*keep, "text"]), "spans").mapInArrow(lambda batches: _cut(batches, list(keep)), schema)

@@ -183,3 +183,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                                              ["doc_id", "score", "predicted"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents, with all their columns, that score below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = Windows(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.score(*window_counts(batch.column("text"), windows)) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
