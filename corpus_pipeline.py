@@ -22,8 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, lets pass."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    labelled = docs.join(labels.filter("quality IS NOT NULL").select("doc_id").distinct(), "doc_id", "left_semi")
-    statistics = WorkFolder(spark, "quality").keep(quality.document_statistics(labelled), "statistics")
+    statistics = WorkFolder(spark, "quality").keep(quality.document_statistics(docs), "statistics")
     return quality.drop_poor(docs, quality.train_quality(statistics, labels))
 
 
