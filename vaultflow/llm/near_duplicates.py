@@ -78,7 +78,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a == b).mean(-1)
+    return np.count_nonzero(a == b, axis=-1) / SLOTS
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
