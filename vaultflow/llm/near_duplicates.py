@@ -36,6 +36,8 @@ BLOCK_SETS = 2048  # sets of a bucket that are compared with each other
 PARTNERS = 3
 SMALL_GROUP = 8
 EMPTY = np.uint64(2**64 - 1)
+LINKS_PER_TASK = 1_000_000
+BROADCAST_IDS = 2_000_000  # ids of 8 bytes; beyond that, texts are shuffled to them
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -153,6 +155,20 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array([top(x) for x in docs], pa.int64())], ["src", "dst"])
 
 
+def _rows_of(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``doc`` is in ``ids``, without a shuffle while these are few enough."""
+    return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(doc, component) by union-find: in one task if it can hold the links, else in every task and then across them."""
+    tasks = -(-links.count() // LINKS_PER_TASK)
+    forest = links.repartition(tasks).mapInArrow(_union_find, "src long, dst long")
+    if tasks == 1:
+        return forest.select(F.col("src").alias("doc"), F.col("dst").alias("component"))
+    return connected_components(forest, []).select(F.col("node").alias("doc"), F.col("label").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -192,17 +208,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         pairs = work.keep(best.select(F.explode("p").alias("p")).select("p.doc", "p.partner").distinct(), f"pairs{number}")
         if pairs.isEmpty():
             break
+        wanted = work.keep(pairs.select(F.explode(F.array("doc", "partner")).alias("doc")).distinct(), f"wanted{number}")
         if texts is None:
-            wanted = pairs.select(F.explode(F.array("doc", "partner")).alias("doc")).distinct()
-            texts = work.keep(docs.select(F.col("doc_id").alias("doc"), "text").join(wanted, "doc").dropDuplicates(["doc"]), "texts")
-        found = work.keep(pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("partner"), F.col("text").alias("other")), "partner")
+            texts = work.keep(_rows_of(docs.select(F.col("doc_id").alias("doc"), "text"), wanted).dropDuplicates(["doc"]), "texts")
+        own = _rows_of(texts, wanted)
+        found = work.keep(pairs.join(own, "doc").join(own.select(F.col("doc").alias("partner"), F.col("text").alias("other")), "partner")
                           .select("doc", "partner", "text", "other").mapInArrow(_confirm, "doc long, partner long"), f"links{number}")
         tried = pairs if tried is None else tried.unionByName(pairs)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        forest = links.mapInArrow(_union_find, "src long, dst long")
-        groups = work.keep(connected_components(forest, []).select(F.col("node").alias("doc"), F.col("label").alias("component")), f"groups{number}")
+        groups = work.keep(_components(links), f"groups{number}")
     named = sets.join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
