@@ -384,10 +384,12 @@ def redeem_propensity(data: VaultData, as_of: dt.datetime | None = None) -> Data
 
     Each completed deposit claim (a Deposit log) is a trial; it succeeds if
     the owner requests a redeem in the same vault within 30 days after it.
-    Trials whose 30-day window is not yet over at the end of the chain's
-    data (or at ``as_of``) are left out. The score is the owner's success rate shrunk
-    towards the vault's rate with a prior weight of five trials, so owners
-    with little history lean on their vault's behaviour.
+    Claims whose 30-day window is not yet over at the end of the chain's data
+    (or at ``as_of``) are no trials yet, but every owner with a claim is scored.
+    The score is the owner's success rate shrunk towards the vault's rate with a
+    prior weight of five trials, so owners with little history lean on their
+    vault's behaviour. A vault without trials takes its chain's rate, and a
+    chain without any takes one half.
     """
     claims = data.returns.filter(F.col("return_type") == "deposit").select(
         *VAULT, "owner_address", F.col("event_timestamp").alias("t"),
@@ -409,15 +411,19 @@ def redeem_propensity(data: VaultData, as_of: dt.datetime | None = None) -> Data
     if as_of is None:
         # the data of a chain ends at its last ingested event
         ends = data.headers.groupBy("chain_id").agg(F.max("event_timestamp").alias("end"))
-        trials = trials.join(ends, "chain_id")
+        trials = trials.join(F.broadcast(ends), "chain_id")  # one row per chain
     else:
         trials = trials.withColumn("end", F.lit(as_of).cast("timestamp_ntz"))
-    trials = (trials.filter(horizon <= F.col("end"))
-              .withColumn("success", (F.col("next_redeem").isNotNull()
-                                      & (F.col("next_redeem") <= horizon)).cast("int")))
-    vault_rate = trials.groupBy(*VAULT).agg(F.avg("success").alias("vault_rate"))
+    # a deposit whose window is still open teaches nothing yet, but its owner is scored
+    success = F.col("next_redeem").isNotNull() & (F.col("next_redeem") <= horizon)
+    trials = trials.withColumn("success", F.when(horizon <= F.col("end"), success.cast("int")))
     owner = (trials.groupBy(*VAULT, "owner_address")
-             .agg(F.count(F.lit(1)).alias("trials"), F.sum("success").alias("redeems_within_30d")))
+             .agg(F.count("success").alias("trials"),
+                  F.coalesce(F.sum("success"), F.lit(0)).alias("redeems_within_30d")))
+    vault = owner.groupBy(*VAULT).agg(F.sum("trials").alias("n"), F.sum("redeems_within_30d").alias("k"))
+    chain = vault.groupBy("chain_id").agg(F.try_divide(F.sum("k"), F.sum("n")).alias("chain_rate"))
+    vault_rate = vault.join(F.broadcast(chain), "chain_id").select(
+        *VAULT, F.coalesce(F.try_divide("k", "n"), "chain_rate", F.lit(0.5)).alias("vault_rate"))
     return (owner.join(vault_rate, VAULT).select(
         *VAULT, "owner_address", "trials", F.col("redeems_within_30d").cast("bigint"),
         F.col("vault_rate").cast("double"),
