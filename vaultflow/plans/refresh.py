@@ -26,7 +26,7 @@ from vaultflow.plans import keeper
 from vaultflow.plans.context import VaultData
 from vaultflow.sources.deployments import FACTORY_COLUMNS
 from vaultflow.sources.registry import VAULT_COLUMNS, seed_indexer_cursors
-from vaultflow.streaming.tables import path_exists, stream_root
+from vaultflow.streaming.tables import path_exists, published_root
 
 # (table, key) of dimensions that only ever gain rows
 INSERT_IF_ABSENT = {
@@ -46,12 +46,18 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Replace a small file by renaming a finished one over it, so readers see the old or the new text."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}-{uuid.uuid4().hex}")
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    out = target.getFileSystem(conf).create(fresh, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(fresh, target, options)
 
 
 def model_tables(d: VaultData) -> dict[str, DataFrame]:
@@ -105,7 +111,7 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Run the whole batch model and return (table_name, rows) per written table."""
-    root = (root or stream_root(spark, "tables", base).replace("/streams/", "/")).rstrip("/")
+    root = (root or published_root(spark, base)).rstrip("/")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{root}/runs/{run_id}"
     previous = _read_text(spark, f"{root}/CURRENT")

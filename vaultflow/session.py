@@ -56,6 +56,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on the file system that Spark would read it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class WorkFolder:
     """Intermediate tables of one job, below the shared checkpoint folder.
 

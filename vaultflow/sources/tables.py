@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultflow.session import path_exists
 from vaultflow.sources.schemas import INPUT_SCHEMAS
 
+# without these there is nothing to index; a folder that lacks one is the wrong folder
+REQUIRED = frozenset({"raw_logs", "blocks", "heads", "traces"})
+
 
 class InputTables:
     """Reads ``<base>/<name>.parquet`` with the table's explicit schema.
 
-    A table that is absent from the folder reads as an empty DataFrame with
-    its schema, so that jobs depending on optional inputs (for example vault
-    reads that were never taken) still run and simply find no rows.
+    Logs, blocks, heads and traces must be there: reading an absent one fails.
+    Any other table that is absent reads as an empty DataFrame with its schema,
+    so that jobs depending on optional inputs (for example vault reads that
+    were never taken) still run and simply find no rows.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -25,17 +28,11 @@ class InputTables:
         return f"{self.base}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" in path and not path.startswith("file:"):
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return fs.exists(hpath)
-        return os.path.exists(path.removeprefix("file:"))
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
-        if not self.exists(name):
+        if name not in REQUIRED and not self.exists(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 

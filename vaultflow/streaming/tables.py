@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vaultflow.session import checkpoint_dir
+from vaultflow.session import checkpoint_dir, path_exists
 
 PARTITION_COLUMNS = ("chain_id", "vault_address")
 
@@ -19,9 +19,18 @@ def stream_root(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs always maps to the same folder, so a
     restarted run resumes from its checkpoint instead of starting over.
     """
+    return _root(spark, f"streams/{job}", inputs)
+
+
+def published_root(spark: SparkSession, *inputs: str) -> str:
+    """Stable folder of the tables published by the full refresh over given inputs."""
+    return _root(spark, "tables", inputs)
+
+
+def _root(spark: SparkSession, name: str, inputs: tuple[str, ...]) -> str:
     tag = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                 for i in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/vaultflow/streams/{job}-{tag}"
+    return f"{checkpoint_dir(spark)}/vaultflow/{name}-{tag}"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by=PARTITION_COLUMNS) -> None:
@@ -34,13 +43,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by=PARTITION_COLUMN
      .partitionBy(*partition_by).parquet(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned output table with the given column order and types."""
     if not path_exists(spark, path):
