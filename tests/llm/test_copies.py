@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from sample_texts import ODD_TEXTS, prose, table
-from vaultflow.llm import fingerprints
+from vaultflow.llm import fingerprints, repeats
 from vaultflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from vaultflow.llm.repeats import remove_repeats, repeated_windows
 
@@ -89,6 +89,14 @@ def test_repeated_passages(spark):
     assert remove_repeats(table(spark, [])).count() == 0
 
 
+def test_repeated_passages_around_an_anchor_with_many_segments(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_SEGMENTS", 1)
+    passage = prose(70, 70)
+    texts = [(k, f"{prose(200 + k, k % 9)} {passage[k % 40:len(passage) - k % 23]} {prose(300 + k % 5, 9)}") for k in range(60)]
+    want = sorted((str(i), *row) for (i, _), row in zip(texts, cut([t for _, t in texts])))
+    assert sorted((str(r[0]), *r[1:]) for r in remove_repeats(table(spark, texts)).drop("kept").collect()) == want
+
+
 def test_windows_of_an_index():
     rng = np.random.default_rng(4)
     data = rng.integers(97, 99, 3000).astype(np.uint8)

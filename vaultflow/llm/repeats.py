@@ -8,8 +8,10 @@ differ, their bytes are indexed together: from the Burrows-Wheeler transform,
 intervals of equal beginnings are extended backwards, breadth first, which
 yields the common prefixes of neighbouring suffixes by increasing length; the
 search stops at ``MIN_BYTES``, and suffixes not parted by then begin with the same
-window. Tasks index a bounded number of bytes at a time. An anchor with very
-many different segments is split into single windows, which are counted by hash.
+window. Tasks index a bounded number of bytes at a time. The segments of an anchor
+with very many different ones are cut into blocks at fixed distances from the
+anchor; equal blocks are merged again, and only the windows of different blocks
+are counted, by hash.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ MIN_BYTES = 200
 ANCHOR_BYTES = 16
 INDEX_BYTES = 1 << 20
 MOST_SEGMENTS = 2_000  # different ones of an anchor that are indexed together
+BLOCK_WINDOWS = 16
 BYTE_VALUES = mix(np.arange(5001, 5257, dtype=np.uint64))
-SEGMENT = "anchor long, segment long, row long, start int, windows int"
+SEGMENT = "anchor long, segment long, row long, start int, windows int, lead int"
 
 
 def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +45,10 @@ def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, row, first window start and number of windows of all segments of the rows in ``data``."""
+    """Anchor, content hash, row, first window start, number of windows and way to the anchor of all segments of the rows in ``data``."""
     none = np.zeros(0, np.int64)
     if len(data) < MIN_BYTES:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     sums, down = prefix_sums(data)
     grams = len(data) - ANCHOR_BYTES + 1
     hashes = mix((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * down[:grams])
@@ -60,7 +63,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     after = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - MIN_BYTES + 1, 0))
     if not len(starts):
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     anchors = (np.minimum(after[starts], before[starts + width - 1]) & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
     fresh = np.append(True, (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1))
     first = np.flatnonzero(fresh)
@@ -68,7 +71,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     begin, anchor = starts[first], anchors[first]
     content = mix((sums[begin + windows + MIN_BYTES - 1] - sums[begin]) * down[begin]) + mix((anchor - begin) * 1000 + windows)
     row = np.searchsorted(offsets, begin, "right") - 1
-    return hashes[anchor].view(np.int64), mix(content).view(np.int64), row, begin - offsets[row], windows
+    return hashes[anchor].view(np.int64), mix(content).view(np.int64), row, begin - offsets[row], windows, anchor - begin
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +84,11 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for at in range(a, b, step):  # parts of a long text share the windows' overlap
                 part = data[at:min(at + step + MIN_BYTES - 1, b)]
                 edges = offsets[first:end + 1] - a if step >= b - a else np.array([0, len(part)])
-                anchor, content, row, start, windows = segments(part, edges)
+                anchor, content, row, start, windows, lead = segments(part, edges)
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(names[row + first]),
-                                                  pa.array((start + at - a).astype(np.int32)), pa.array(windows.astype(np.int32))],
-                                                 ["anchor", "segment", "row", "start", "windows"])
+                                                  pa.array((start + at - a).astype(np.int32)), pa.array(windows.astype(np.int32)),
+                                                  pa.array(lead.astype(np.int32))],
+                                                 ["anchor", "segment", "row", "start", "windows", "lead"])
 
 
 def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
@@ -183,18 +187,45 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield covered(pa.Table.from_batches(waiting))
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments cut where the distance to their anchor is a multiple of ``BLOCK_WINDOWS``."""
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            data = np.frombuffer(b"".join(part.column("bytes").to_pylist()), np.uint8)
-            windows = part.column("windows").to_numpy().astype(np.int64)
-            begin = np.cumsum(windows + MIN_BYTES - 1) - (windows + MIN_BYTES - 1)
+            windows, lead = (part.column(c).to_numpy().astype(np.int64) for c in ("windows", "lead"))
+            offset = -lead % BLOCK_WINDOWS  # of the first window within its block
+            count = -(-(offset + windows) // BLOCK_WINDOWS)
+            owner, number = np.repeat(np.arange(len(windows)), count), ranges(np.zeros(len(count)), count)
+            first = np.maximum(number * BLOCK_WINDOWS - offset[owner], 0)
+            size = np.minimum((number + 1) * BLOCK_WINDOWS - offset[owner], windows[owner]) - first
+            texts = part.column("bytes").to_pylist()
+            cut = [texts[o][f:f + n + MIN_BYTES - 1] for o, f, n in zip(owner.tolist(), first.tolist(), size.tolist())]
+            yield pa.RecordBatch.from_arrays([*(pa.array(part.column(c).to_numpy()[owner]) for c in ("anchor", "segment", "copies")),
+                                              pa.array(first.astype(np.int32)), pa.array(cut, pa.binary())], ["anchor", "segment", "copies", "first", "bytes"])
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 10_000):
+            part = batch.slice(at, 10_000)
+            texts = part.column("bytes").to_pylist()
+            data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)], np.int64)
+            begin, windows = np.cumsum(lengths) - lengths, lengths - MIN_BYTES + 1
             owner, starts = np.repeat(np.arange(len(windows)), windows), ranges(begin, windows)
             sums, down = prefix_sums(data)
             hashes = mix((sums[starts + MIN_BYTES] - sums[starts]) * down[starts]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), *(pa.array(part.column(c).to_numpy()[owner]) for c in ("anchor", "segment", "copies")),
-                                              pa.array((starts - begin[owner]).astype(np.int32))], ["window", "anchor", "segment", "copies", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), *(pa.array(part.column(c).to_numpy()[owner]) for c in ("block", "copies")),
+                                              pa.array((starts - begin[owner]).astype(np.int32))], ["window", "block", "copies", "place"])
+
+
+def _repeated_in_blocks(blocks: DataFrame) -> DataFrame:
+    """(anchor, segment, runs) of the repeated windows of segments cut into ``blocks``."""
+    kinds = blocks.groupBy("block").agg(F.sum("copies").alias("copies"), F.any_value("bytes").alias("bytes"))
+    windows = kinds.mapInArrow(_window_hashes, "window long, block long, copies long, place int")
+    often = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
+    places = windows.join(often, "window").groupBy("block").agg(F.collect_list("place").alias("places"))
+    run = F.transform("places", lambda p: F.struct((F.col("first") + p).alias("first"), (F.col("first") + p).alias("last")))
+    return blocks.select("block", "anchor", "segment", "first").join(places, "block").select("anchor", "segment", run.alias("runs"))
 
 
 def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +234,7 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             data = text.as_buffer()
             yield pa.RecordBatch.from_pylist([{**w, "bytes": data[w["start"]:w["start"] + w["windows"] + MIN_BYTES - 1].to_pybytes()} for w in wanted],
                                              pa.schema([("anchor", pa.int64()), ("segment", pa.int64()), ("copies", pa.int64()), ("variants", pa.int64()),
-                                                        ("start", pa.int32()), ("windows", pa.int32()), ("bytes", pa.binary())]))
+                                                        ("start", pa.int32()), ("windows", pa.int32()), ("lead", pa.int32()), ("bytes", pa.binary())]))
 
 
 def row_key() -> Column:
@@ -219,22 +250,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     shared = work.keep(found.join(often, "anchor"), "shared")
     work.drop("segments")
-    kinds = shared.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at"))
+    kinds = shared.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows", "lead")).alias("at"))
     variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants"))
-    kinds = work.keep(kinds.join(variants, "anchor").select("anchor", "segment", "copies", "variants", "at.row", "at.start", "at.windows"), "kinds")
-    alone = kinds.filter("variants = 1").select("anchor", "segment", F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))
+    kinds = work.keep(kinds.join(variants, "anchor").select("anchor", "segment", "copies", "variants", "at.row", "at.start", "at.windows", "at.lead"), "kinds")
+    alone = kinds.filter("variants = 1").select("anchor", "segment", F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))).alias("runs"))
     wanted = (kinds.filter("variants > 1").groupBy("row")
-              .agg(F.collect_list(F.struct("anchor", "segment", "copies", "variants", "start", "windows")).alias("wanted")))
+              .agg(F.collect_list(F.struct("anchor", "segment", "copies", "variants", "start", "windows", "lead")).alias("wanted")))
     pieces = work.keep(keyed.join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
-        _segment_bytes, "anchor long, segment long, copies long, variants long, start int, windows int, bytes binary"), "pieces")
+        _segment_bytes, "anchor long, segment long, copies long, variants long, start int, windows int, lead int, bytes binary"), "pieces")
     indexed = (pieces.filter(F.col("variants") <= MOST_SEGMENTS).repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_index, "anchor long, segment long, first int, last int"))
-    windows = pieces.filter(F.col("variants") > MOST_SEGMENTS).mapInArrow(
-        _window_hashes, "window long, anchor long, segment long, copies long, place int")
-    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
-    single = windows.join(repeated, "window").select("anchor", "segment", F.col("place").alias("first"), F.col("place").alias("last"))
-    covered = work.keep(alone.unionByName(indexed).unionByName(single)
-                        .groupBy("anchor", "segment").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "covered")
+               .mapInArrow(_index, "anchor long, segment long, first int, last int")
+               .select("anchor", "segment", F.array(F.struct("first", "last")).alias("runs")))
+    blocks = (pieces.filter(F.col("variants") > MOST_SEGMENTS)
+              .mapInArrow(_blocks, "anchor long, segment long, copies long, first int, bytes binary").withColumn("block", F.xxhash64("bytes")))
+    covered = work.keep(alone.unionByName(indexed).unionByName(_repeated_in_blocks(blocks))
+                        .groupBy("anchor", "segment").agg(F.flatten(F.collect_list("runs")).alias("runs")), "covered")
     spans = F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("a"), (F.col("start") + r["last"] + MIN_BYTES).alias("b")))
     return (shared.join(covered, ["anchor", "segment"]).select("row", spans.alias("spans"))
             .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")))
