@@ -1,6 +1,6 @@
 """Removal of long passages that occur more than once in a corpus, byte for byte.
 
-Every window of ``MIN_BYTES`` bytes has an anchor: its least hashed 16 bytes.
+Every window of ``MIN_BYTES`` bytes has an anchor: its least hashed 64 bytes.
 Equal windows have equal anchors, so only texts that share an anchor can repeat
 a window, and neighbouring windows with one anchor travel together as a
 segment. Equal segments are merged first. Where the segments of an anchor
@@ -28,7 +28,7 @@ from vaultflow.llm.columns import BLOCK_BYTES, flat_text, mix, powers, ranges, r
 from vaultflow.session import WorkFolder
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 64
 INDEX_BYTES = 1 << 20
 MOST_SEGMENTS = 2_000  # different ones of an anchor that are indexed together
 BLOCK_WINDOWS = 16
