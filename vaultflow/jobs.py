@@ -3,7 +3,9 @@
 The folder holds the raw inputs as ``<table>.parquet``. Every job builds
 its result from those inputs (or from tables Spark derives from them), so
 its work grows with the data. Jobs with parameters expose them as keyword
-arguments with the documented defaults.
+arguments with the documented defaults. Jobs that own a table also
+publish it below the shared checkpoint folder (``plans/refresh.py``), together
+with the rows they reject or hold back.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from vaultflow.operators import positions as pos
 from vaultflow.operators import snapshots as sn
 from vaultflow.plans import analytics, keeper, quality, reports
 from vaultflow.plans.context import VaultData
+from vaultflow.plans.refresh import publish_job
 from vaultflow.sources import deployments as dep
 from vaultflow.sources import logs as lg
-from vaultflow.sources.registry import VAULT_COLUMNS
+from vaultflow.sources.registry import VAULT_COLUMNS, seed_indexer_cursors
 
 DEFAULT_AS_OF = sn.DEFAULT_AS_OF
 
@@ -34,11 +37,12 @@ def _data(spark: SparkSession, base: str) -> VaultData:
 # sources and dimensions ------------------------------------------------------
 
 def register_chains(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).chains
+    return publish_job(spark, base, "register_chains", register_chains=_data(spark, base).chains)
 
 
 def discover_deployments(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).deployments.select(*dep.FACTORY_COLUMNS)
+    found = _data(spark, base).deployments.select(*dep.FACTORY_COLUMNS)
+    return publish_job(spark, base, "discover_deployments", discover_deployments=found)
 
 
 def active_deployments(spark: SparkSession, base: str, chain_id: int | None = None) -> DataFrame:
@@ -46,11 +50,13 @@ def active_deployments(spark: SparkSession, base: str, chain_id: int | None = No
 
 
 def register_tokens(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).tokens
+    return publish_job(spark, base, "register_tokens", register_tokens=_data(spark, base).tokens)
 
 
 def register_vaults(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).vaults.select(*VAULT_COLUMNS)
+    vaults = _data(spark, base).vaults
+    return publish_job(spark, base, "register_vaults", register_vaults=vaults.select(*VAULT_COLUMNS),
+                       indexer_seed=seed_indexer_cursors(vaults))
 
 
 def vault_dimension(spark: SparkSession, base: str) -> DataFrame:
@@ -72,16 +78,14 @@ def scan_logs(spark: SparkSession, base: str, contracts: DataFrame | None = None
 def decode_logs(spark: SparkSession, base: str) -> DataFrame:
     raw = _data(spark, base).raw_logs.filter(F.col("topic0").isin(list(ev.TRACKED_TOPICS)))
     unique = raw.dropDuplicates(list(lg.LOG_KEY)).withColumn("address", F.lower("address"))
-    return ev.with_decoded_args(unique).select(*ev.DECODED_COLUMNS)
-
-
-def decode_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Tracked-topic logs that fail decoding, with the reason."""
-    return decode_logs(spark, base).filter(F.col("status") != ev.STATUS_OK)
+    decoded = ev.with_decoded_args(unique).select(*ev.DECODED_COLUMNS)
+    publish_job(spark, base, "decode_logs", rejected_logs=decoded.filter(F.col("status") != ev.STATUS_OK))
+    return decoded
 
 
 def confirmed_logs(spark: SparkSession, base: str, headroom: int = lg.DEFAULT_HEADROOM) -> DataFrame:
     d = _data(spark, base)
+    publish_job(spark, base, "confirmed_logs", held_logs=lg.held_logs(d.raw_logs, d.heads, headroom))
     return lg.confirmed_logs(d.raw_logs, d.heads, headroom)
 
 
@@ -98,7 +102,14 @@ def attach_block_time(spark: SparkSession, base: str) -> DataFrame:
 # ingest and facts ----------------------------------------------------------------
 
 def ingest_vault_logs(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).headers
+    """Event headers; publishes them with the typed facts, the rejected logs and every vault's cursor."""
+    d = _data(spark, base)
+    return publish_job(
+        spark, base, "ingest_vault_logs", ingest_vault_logs=d.headers, deposit_request_facts=d.deposit_facts,
+        redeem_request_facts=d.redeem_facts, settlement_facts=d.settlements, transfer_facts=d.transfers,
+        return_facts=d.returns, vault_change_facts=d.changes, request_signal_facts=d.signals,
+        rejected_logs=ing.rejected_logs(d.decoded),
+        indexer_state=ing.vault_cursors(d.decoded, d.deployments, d.heads, d.headroom))
 
 
 def rejected_vault_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +154,7 @@ def request_signal_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_users(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).users
+    return publish_job(spark, base, "derive_users", derive_users=_data(spark, base).users)
 
 
 def peer_transfers(spark: SparkSession, base: str, address: str | None = None) -> DataFrame:
@@ -178,11 +189,11 @@ def attribute_referrals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_deposit_requests(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).deposit_requests
+    return publish_job(spark, base, "build_deposit_requests", build_deposit_requests=_data(spark, base).deposit_requests)
 
 
 def build_redeem_requests(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).redeem_requests
+    return publish_job(spark, base, "build_redeem_requests", build_redeem_requests=_data(spark, base).redeem_requests)
 
 
 def transition_parties(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +234,7 @@ def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_vault_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).snapshots
+    return publish_job(spark, base, "build_vault_snapshots", build_vault_snapshots=_data(spark, base).snapshots)
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -241,7 +252,7 @@ def time_range_filter(spark: SparkSession, base: str, range_key: str = "all",
 
 
 def build_vault_state(spark: SparkSession, base: str) -> DataFrame:
-    return _data(spark, base).vault_state
+    return publish_job(spark, base, "build_vault_state", build_vault_state=_data(spark, base).vault_state)
 
 
 # reports ---------------------------------------------------------------------------
@@ -288,7 +299,9 @@ def vault_work_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_keeper_reports(spark: SparkSession, base: str) -> DataFrame:
-    return keeper.apply_keeper_reports(_data(spark, base))
+    d = _data(spark, base)
+    return publish_job(spark, base, "apply_keeper_reports", bot_status=keeper.apply_keeper_reports(d),
+                       rejected_keeper_reports=keeper.rejected_keeper_reports(d))
 
 
 def keeper_readiness(spark: SparkSession, base: str, chain_id: int | None = None) -> DataFrame:

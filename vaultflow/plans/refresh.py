@@ -9,6 +9,9 @@ failed or interrupted run never exposes a partial table: readers follow
 CURRENT and keep seeing the previous complete run. A rerun recomputes
 everything from the inputs and publishes a new run with identical tables.
 
+Jobs that build one table publish it, with its rejects or cursors, in the same
+way below ``<root>/jobs/<job>``.
+
 Dimension tables are insert-if-absent across runs: rows whose key already
 exists in the published run are kept as they were, new keys are added.
 """
@@ -35,6 +38,7 @@ INSERT_IF_ABSENT = {
     "register_tokens": ["chain_id", "address"],
     "register_vaults": ["chain_id", "vault_address"],
     "derive_users": ["chain_id", "address"],
+    "indexer_seed": ["chain_id", "vault_address"],
 }
 
 
@@ -109,15 +113,17 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return df.select(*[df[c].cast(like.schema[c].dataType).alias(c) for c in like.columns])
 
 
-def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Run the whole batch model and return (table_name, rows) per written table."""
-    root = (root or published_root(spark, base)).rstrip("/")
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], counted: bool = False) -> str:
+    """Write tables as a new run below ``root``, make it the current one, and return its folder.
+
+    With ``counted``, the run also gets a table ``_counts`` of (table_name, rows)
+    without the quarantine and bookkeeping tables.
+    """
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{root}/runs/{run_id}"
     previous = _read_text(spark, f"{root}/CURRENT")
-    d = VaultData(spark, base)
     counts = []
-    for name, df in {**model_tables(d), **side_tables(d)}.items():
+    for name, df in tables.items():
         key = INSERT_IF_ABSENT.get(name)
         if key and previous:
             old_path = f"{root}/runs/{previous}/{name}"
@@ -126,9 +132,33 @@ def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None
                 df = old.unionByName(df.join(old.select(*key), key, "left_anti"))
         path = f"{run_dir}/{name}"
         _write(df, path)
-        if name not in SIDE_TABLES:
+        if counted and name not in SIDE_TABLES:
             counts.append((name, spark.read.parquet(path).count()))
-    result = spark.createDataFrame(counts, "table_name string, rows long")
-    result.write.mode("errorifexists").parquet(f"{run_dir}/_counts")
+    if counted:
+        spark.createDataFrame(counts, "table_name string, rows long").write.mode("errorifexists").parquet(f"{run_dir}/_counts")
     _write_text(spark, f"{root}/CURRENT", run_id)
+    return run_dir
+
+
+def job_root(spark: SparkSession, base: str, job: str) -> str:
+    """Where a job over the folder ``base`` publishes its own tables."""
+    return f"{published_root(spark, base)}/jobs/{job}"
+
+
+def publish_job(spark: SparkSession, base: str, job: str, **tables: DataFrame) -> DataFrame:
+    """Publish the tables of one job and return the first of them as written."""
+    run_dir = publish(spark, job_root(spark, base, job), tables)
+    name, df = next(iter(tables.items()))
+    return _read(spark, f"{run_dir}/{name}", df)
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the run that is published below ``root``."""
+    return spark.read.parquet(f"{root}/runs/{_read_text(spark, f'{root}/CURRENT')}/{name}")
+
+
+def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Run the whole batch model and return (table_name, rows) per written table."""
+    d = VaultData(spark, base)
+    run_dir = publish(spark, (root or published_root(spark, base)).rstrip("/"), {**model_tables(d), **side_tables(d)}, counted=True)
     return spark.read.parquet(f"{run_dir}/_counts").select("table_name", F.col("rows").cast("bigint"))

@@ -77,11 +77,19 @@ def confirmed_logs(raw_logs: DataFrame, heads: DataFrame,
     A chain without a head holds all its logs. ``heads`` has one row per
     chain, so it is broadcast.
     """
+    return (_with_held(raw_logs, heads, headroom)
+            .select("chain_id", "block_number", "log_index", "address", "held"))
+
+
+def held_logs(raw_logs: DataFrame, heads: DataFrame, headroom: int = DEFAULT_HEADROOM) -> DataFrame:
+    """The raw logs that ``confirmed_logs`` holds back, whole, for a later run."""
+    return _with_held(raw_logs, heads, headroom).filter("held").select(*raw_logs.columns)
+
+
+def _with_held(raw_logs: DataFrame, heads: DataFrame, headroom: int) -> DataFrame:
     h = F.broadcast(heads.select("chain_id", "head_block"))
-    return (raw_logs.join(h, "chain_id", "left")
-            .select("chain_id", "block_number", "log_index", "address",
-                    F.coalesce(F.col("block_number") > F.col("head_block") - headroom,
-                               F.lit(True)).alias("held")))
+    return raw_logs.join(h, "chain_id", "left").withColumn(
+        "held", F.coalesce(F.col("block_number") > F.col("head_block") - headroom, F.lit(True)))
 
 
 def block_times(blocks: DataFrame) -> DataFrame:
