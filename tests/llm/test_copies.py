@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from sample_texts import ODD_TEXTS, prose, table
-from vaultflow.llm import fingerprints, repeats
+from vaultflow.llm import fingerprints, near_duplicates, repeats
 from vaultflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from vaultflow.llm.repeats import remove_repeats, repeated_windows
 
@@ -57,6 +57,19 @@ def test_near_duplicate_groups(spark):
         (i, len(shingles(t)), want[i], want[i] == i) for i, t in texts)
 
 
+def changed(words, places, name):
+    return [f"{name}x{k}" if k in places else w for k, w in enumerate(words)]
+
+
+def test_copies_that_resemble_only_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 50)
+    words, rng = prose(400, 300).split(), random.Random(5)
+    texts = [(0, " ".join(words))] + [(k, " ".join(changed(words, rng.sample(range(300), 6), f"c{k}"))) for k in range(1, 300)]
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert found == groups(texts) and list(found.values()).count(0) > 250
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = table(spark, ODD_TEXTS)
     kept = drop_near_duplicates(docs)

@@ -7,9 +7,12 @@ than with independent hashes; ranks are tried in rising order, and a text is
 finished as soon as no later rank could win a slot. Sets that share a band of
 slots meet in a bucket. There every set proposes the partners that look most
 like it among those it is not yet linked with; the full shingle sets decide,
-union-find joins what is confirmed, and rounds go on until one finds no link.
-A bucket with very many sets is split anew in every band. No bucket gives more
-than a few proposals for each of its sets.
+and union-find joins what is confirmed. A bucket with very many sets is split
+for that, and sets with many links, such as the original of many copies, are
+shown to all its parts. Rounds go on until one finds no link. Larger
+buckets that still hold several components are then compared whole, every set
+with every other, in tiles of two blocks, so that no link depends on how good a
+partner looked or on where a bucket was split.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ SIMILARITY = 75  # per cent of common shingles that link two documents
 LOOKS_ALIKE = 0.56  # five standard errors below that
 BLOCK_SETS = 2048  # sets of a bucket that are compared with each other
 PARTNERS = 3
-SMALL_GROUP = 8
+SMALL_GROUP = 8  # sets of a bucket that all propose each other
+CENTRE_LINKS = 64  # links of a set that all parts of its buckets get to see
+TILE_SETS = 1024  # sets of a block when whole buckets are compared
+RARE = 16  # sets of a tile with a shingle, up to which these are paired one by one
 EMPTY = np.uint64(2**64 - 1)
 LINKS_PER_TASK = 1_000_000
 BROADCAST_IDS = 2_000_000  # ids of 8 bytes; beyond that, texts are shuffled to them
@@ -91,6 +97,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = table.column("key").to_numpy() + table.column("part").to_numpy()
         ids, own = table.column("doc").to_numpy(), table.column("component").to_numpy()
         size = table.column("n_shingles").to_numpy()
+        central = table.column("central").to_numpy()
         signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(-1, SLOTS)
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         lengths = np.diff(np.append(starts, len(key)))
@@ -114,6 +121,11 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 like[own[rows][:, None] == own[inside][None, :]] = 0
                 best = np.argpartition(-like, PARTNERS, 1)[:, :PARTNERS]
                 keep(np.repeat(rows, PARTNERS), inside[best.ravel()], np.take_along_axis(like, best, 1).ravel())
+            for at in range(0, len(centres := inside[central[inside]]), 32):
+                rows = centres[at:at + 32]
+                like = np.stack([_likeness(signed[row], signed[inside]) for row in rows])
+                like[own[rows][:, None] == own[inside][None, :]] = 0
+                keep(rows[like.argmax(0)], inside, like.max(0))
         doc, partner, like = (np.concatenate(x) for x in zip(*found))
         return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(partner), pa.array(like)], ["doc", "partner", "likeness"])
 
@@ -138,6 +150,71 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc", "partner"]).filter(pa.array(linked, pa.bool_()))
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items every two sets have in common, for pairs (a, b) with a < b."""
+    table = np.zeros((len(sets), len(sets)))
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    starts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    lengths = np.diff(np.append(starts, len(items)))
+    rare = np.repeat(lengths <= RARE, lengths)
+    for shift in range(1, min(RARE, len(items))):
+        a = np.flatnonzero(rare[:-shift] & (items[shift:] == items[:-shift]))
+        np.add.at(table, (owner[a], owner[a + shift]), 1)
+    column = np.repeat(np.cumsum(lengths > RARE) - 1, lengths)[~rare]
+    owner = owner[~rare]
+    for first in range(0, int((lengths > RARE).sum()), 1024):
+        low, high = np.searchsorted(column, [first, first + 1024])
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        table += has @ has.T
+    return table
+
+
+def _compare(tile: pa.Table) -> pa.Table:
+    """The links between sets of different components among all pairs of a tile."""
+    doc, own = tile.column("doc").to_numpy(), tile.column("component").to_numpy()
+    found = np.zeros((2, 0), np.int64)
+    if (own != own[0]).any():
+        sets = [np.frombuffer(x, np.uint64) for x in tile.column("shingles").to_pylist()]
+        size, both = np.array([len(s) for s in sets]), common_counts(sets)
+        linked = (100 + SIMILARITY) * both >= SIMILARITY * (size[:, None] + size[None, :])
+        found = np.array(np.nonzero(np.triu(linked & (own[:, None] != own[None, :]), 1)))
+    return pa.table({"doc": doc[found[0]], "partner": doc[found[1]]})
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.asarray(s, np.uint64).tobytes() for s in shingle_sets(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.binary())], ["doc", "shingles"])
+
+
+def _links_of_whole_buckets(docs: DataFrame, rows: DataFrame, work: WorkFolder) -> DataFrame | None:
+    """All links between components that share a bucket too large for every pair to be proposed."""
+    mixed = (rows.groupBy("key").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter((F.col("sets") > SMALL_GROUP) & (F.col("low") < F.col("high"))).select("key", F.ceil(F.col("sets") / TILE_SETS).alias("blocks")))
+    open_rows = work.keep(rows.select("key", "doc", "component").join(mixed, "key"), "open")
+    if open_rows.isEmpty():
+        return None
+    texts = _rows_of(docs.select(F.col("doc_id").alias("doc"), "text"), open_rows.select("doc").distinct()).dropDuplicates(["doc"])
+    sets = work.keep(texts.mapInArrow(_shingles, "doc long, shingles binary"), "shingles")
+    block = F.pmod(F.xxhash64("doc", "key"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
+    tiles = (open_rows.withColumn("block", block).withColumn("other", F.explode(others))
+             .select("key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "doc", "component"))
+    return work.keep(tiles.join(sets, "doc").groupBy("key", "a", "b").applyInArrow(_compare, "doc long, partner long").distinct(), "whole")
+
+
+def _centres(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The most linked set of each component in a split bucket, once for every part."""
+    degree = links.select(F.explode(F.array("doc", "partner")).alias("doc")).groupBy("doc").agg(F.count("*").alias("links"))
+    best = (rows.filter("parts > 1").join(degree.filter(F.col("links") >= CENTRE_LINKS), "doc").groupBy("key", "component")
+            .agg(F.max(F.struct("links", "doc", "n_shingles", "signature", "parts")).alias("c")))
+    return best.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("c.parts") - 1)).alias("part"), "c.doc", "c.n_shingles",
+                       "c.signature", "component", F.lit(True).alias("central"))
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's links as a forest in which every document names its group's smallest."""
     above: dict[int, int] = {}
@@ -188,15 +265,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         k, F.substring("signature", k * (2 * BAND_SLOTS) + 1, F.lit(2 * BAND_SLOTS))))
     places = sets.select("doc", F.explode(bands).alias("key"))
     shared = places.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
-    part = F.pmod(F.xxhash64("doc", "key"), F.ceil(F.col("sets") / BLOCK_SETS)).cast("long")
-    members = work.keep(places.join(shared, "key").select("key", part.alias("part"), "doc")
+    parts = F.ceil(F.col("sets") / BLOCK_SETS)
+    part = F.pmod(F.xxhash64("doc", "key"), parts).cast("long")
+    members = work.keep(places.join(shared, "key").select("key", part.alias("part"), parts.alias("parts"), "doc")
                         .join(sets.select("doc", "n_shingles", "signature"), "doc"), "members")
+    split = not members.filter("parts > 1").isEmpty()
     groups = sets.select("doc", F.col("doc").alias("component")).limit(0)
     texts, links, tried, number = None, None, None, 0
     while True:
         number += 1
         rows = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        proposed = (rows.select("key", "part", "doc", "n_shingles", "signature", "component")
+        shown = rows.select("key", "part", "doc", "n_shingles", "signature", "component", F.lit(False).alias("central"))
+        if split and links is not None:
+            shown = shown.unionByName(_centres(rows, links))
+        proposed = (shown
                     .repartition("key", "part").sortWithinPartitions("key", "part", "doc")
                     .mapInArrow(_propose, "doc long, partner long, likeness double")
                     .select(F.least("doc", "partner").alias("doc"), F.greatest("doc", "partner").alias("partner"), "likeness").distinct())
@@ -219,6 +301,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             break
         links = found if links is None else links.unionByName(found)
         groups = work.keep(_components(links), f"groups{number}")
+    found = _links_of_whole_buckets(docs, rows, work)
+    if found is not None and not found.isEmpty():
+        groups = work.keep(_components(found if links is None else links.unionByName(found)), "groups")
     named = sets.join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
