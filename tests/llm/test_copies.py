@@ -70,6 +70,18 @@ def test_copies_that_resemble_only_their_original(spark, monkeypatch):
     assert found == groups(texts) and list(found.values()).count(0) > 250
 
 
+def test_link_among_many_texts_that_look_almost_as_alike(spark):
+    words, rng = prose(401, 300).split(), random.Random(6)
+    texts = []
+    for k in range(0, 400, 2):  # two texts with two changes in common are just alike enough
+        places = rng.sample(range(2, 298, 5), 10)
+        own = changed(words, places[:2], f"t{k}")
+        texts += [(k, " ".join(changed(own, places[2:6], f"a{k}"))), (k + 1, " ".join(changed(own, places[6:], f"b{k}")))]
+    want = groups(texts)
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()} == want
+    assert 100 < len(set(want.values())) < 400
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = table(spark, ODD_TEXTS)
     kept = drop_near_duplicates(docs)

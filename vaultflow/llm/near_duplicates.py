@@ -9,7 +9,7 @@ slots meet in a bucket. There every set proposes the partners that look most
 like it among those it is not yet linked with; the full shingle sets decide,
 and union-find joins what is confirmed. A bucket with very many sets is split
 for that, and sets with many links, such as the original of many copies, are
-shown to all its parts. Rounds go on until one finds no link. Larger
+shown to all its parts. Rounds go on until nothing new is proposed. Larger
 buckets that still hold several components are then compared whole, every set
 with every other, in tiles of two blocks, so that no link depends on how good a
 partner looked or on where a bucket was split.
@@ -271,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                         .join(sets.select("doc", "n_shingles", "signature"), "doc"), "members")
     split = not members.filter("parts > 1").isEmpty()
     groups = sets.select("doc", F.col("doc").alias("component")).limit(0)
-    texts, links, tried, number = None, None, None, 0
+    texts, links, tried, number, partners = None, None, None, 0, PARTNERS
     while True:
         number += 1
         rows = members.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -286,7 +286,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             proposed = proposed.join(tried, ["doc", "partner"], "left_anti")
         # the most alike partners of each document go first
         each = proposed.select("doc", "partner", "likeness", F.explode(F.array("doc", "partner")).alias("own"))
-        best = each.groupBy("own").agg(F.slice(F.sort_array(F.collect_list(F.struct("likeness", "doc", "partner")), asc=False), 1, PARTNERS).alias("p"))
+        best = each.groupBy("own").agg(F.slice(F.sort_array(F.collect_list(F.struct("likeness", "doc", "partner")), asc=False), 1, partners).alias("p"))
         pairs = work.keep(best.select(F.explode("p").alias("p")).select("p.doc", "p.partner").distinct(), f"pairs{number}")
         if pairs.isEmpty():
             break
@@ -298,7 +298,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                           .select("doc", "partner", "text", "other").mapInArrow(_confirm, "doc long, partner long"), f"links{number}")
         tried = pairs if tried is None else tried.unionByName(pairs)
         if found.isEmpty():
-            break
+            partners = 2**31 - 1  # the best have no link, so all others are tried at once
+            continue
+        partners = PARTNERS
         links = found if links is None else links.unionByName(found)
         groups = work.keep(_components(links), f"groups{number}")
     found = _links_of_whole_buckets(docs, rows, work)
