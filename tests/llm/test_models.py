@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from sample_texts import ODD_TEXTS, table
+from sample_texts import ODD_TEXTS, prose, table
 from vaultflow.llm import queries
 from vaultflow.llm.language import identify_language, train_language
 from vaultflow.llm.quality import drop_poor, isotonic, quality_scores
@@ -38,6 +38,12 @@ def test_languages(spark):
     assert (rows["lang_pred"] == rows["lang"]).mean() > 0.95
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(k, prose(k, 30), "en") for k in range(1000)] + [(2000 + k, f"жук {'лес река поле ' * (k + 1)}", "ru") for k in range(3)]
+    model = train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 50)
+    assert model.languages == ("en", "ru")
+
+
 def test_odd_rows(spark):
     docs = table(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (7, 0, 1), (8, None, None), (None, 1, 1), (99, 1, 1)], "doc_id long, quality int, toxic int")

@@ -22,7 +22,7 @@ from vaultflow.llm.bpe import LETTER, character_tables
 from vaultflow.llm.columns import flat_text, row_blocks
 from vaultflow.llm.training import HASH_RANGE
 
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 6_000  # of each language at most
 BUCKETS = 2048
 CENTROIDS = 4
 SHARPNESS = 20.0
@@ -77,25 +77,41 @@ def cluster_centres(vectors: np.ndarray, count: int, rounds: int = 12) -> np.nda
 
 
 def train_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on about ``rows`` texts whose ``lang`` is known, taken by a hash of doc_id."""
+    """Fit on about ``rows`` texts of each known ``lang`` at most, taken by a hash of doc_id."""
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    share = min(1.0, rows / max(known.count(), 1))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < share * HASH_RANGE)
+    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    chosen = (known.join(F.broadcast(shares), "lang")
+              .filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < F.col("share") * HASH_RANGE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x.astype(np.uint16).tobytes() for block in trigram_counts(batch.column("text")) for x in np.minimum(block, 65535)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.binary())], ["lang", "counts"])
 
-    table = chosen.select("lang", "text").mapInArrow(run, "lang string, counts binary").toPandas()
-    if table.empty:
+    def frequencies(own: pa.Table) -> pa.Table:
+        return pa.table({"n": pa.array([len(own)], pa.int64()), "texts_with": pa.array([(_counts(own) > 0).sum(0).astype(np.int64).tobytes()], pa.binary())})
+
+    table = chosen.select("lang", "text").mapInArrow(run, "lang string, counts binary").persist()
+    seen = table.groupBy("lang").applyInArrow(frequencies, "n long, texts_with binary").collect()
+    if not seen:
+        table.unpersist()
         return LanguageModel((), np.ones(BUCKETS), np.zeros((0, CENTROIDS, BUCKETS)))
-    counts = np.frombuffer(b"".join(table["counts"]), np.uint16).reshape(-1, BUCKETS)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
-    vectors = _normalised((np.log1p(counts.astype(np.float32)) * weights).astype(np.float32))
-    languages = sorted(set(table["lang"]))
-    own = [vectors[(table["lang"] == x).to_numpy()] for x in languages]
-    return LanguageModel(tuple(languages), weights, np.array([cluster_centres(x, CENTROIDS) for x in own]))
+    texts_with = sum(np.frombuffer(r["texts_with"], np.int64) for r in seen)
+    weights = np.log((1 + sum(r["n"] for r in seen)) / (1 + texts_with)) + 0.1
+
+    def centres(own: pa.Table) -> pa.Table:
+        vectors = _normalised((np.log1p(_counts(own).astype(np.float32)) * weights).astype(np.float32))
+        found = cluster_centres(vectors, CENTROIDS).astype(np.float64).tobytes()
+        return pa.table({"lang": own.column("lang").slice(0, 1), "centres": pa.array([found], pa.binary())})
+
+    rows = sorted(table.groupBy("lang").applyInArrow(centres, "lang string, centres binary").collect())
+    table.unpersist()
+    centroids = np.array([np.frombuffer(r["centres"]).reshape(CENTROIDS, BUCKETS) for r in rows])
+    return LanguageModel(tuple(r["lang"] for r in rows), weights, centroids)
+
+
+def _counts(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint16).reshape(-1, BUCKETS)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, max_distance: float = 1.0) -> DataFrame:
