@@ -1,6 +1,7 @@
 """Held-out accuracy of the classifiers, and their results for odd rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -8,7 +9,7 @@ from sample_texts import ODD_TEXTS, prose, table
 from vaultflow.llm import queries
 from vaultflow.llm.language import identify_language, train_language
 from vaultflow.llm.quality import drop_poor, isotonic, quality_scores
-from vaultflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from vaultflow.llm.toxicity import ToxicityModel, Windows, drop_toxic, score_toxicity, train_toxicity, window_counts
 
 
 def held_out(scores, labels, label):
@@ -44,6 +45,14 @@ def test_a_rare_language_is_learned(spark):
     assert model.languages == ("en", "ru")
 
 
+def test_toxic_words_anywhere_in_a_text():
+    # made-up words stand for toxic ones
+    windows = Windows(ToxicityModel(("grobwu", "坏坏词"), ("the", "and")))
+    texts = ["a grobwust", 'so "grobwust"', "(grobwust)", "half-grobwust", "obergrobwustig", "今天天气很好我们去公园坏坏词然后回家吃饭", "gro-bwust", "overgrown wusts", "", None]
+    hits, total = window_counts(pa.array(texts), windows)
+    assert hits.tolist() == [1, 1, 1, 1, 1, 1, 0, 0, 0, 0] and total.tolist() == [2, 2, 1, 2, 2, 3, 1 + 1, 2, 0, 0]
+
+
 def test_odd_rows(spark):
     docs = table(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (7, 0, 1), (8, None, None), (None, 1, 1), (99, 1, 1)], "doc_id long, quality int, toxic int")

@@ -1,6 +1,9 @@
 """Toxicity by compression distance: which dictionary shortens a text's windows more.
 
-A window is one word, written as a code for each of its beginnings, so that a
+A window is one word, or a part of a long one, written as a code for each of its
+beginnings. Words end at white space and at punctuation; a run of more letters
+than a window holds is read from every letter on, so that later parts of
+compounds and scripts without spaces count as well. The codes mean that a
 match in a dictionary means that a known beginning came back, never that some
 letters within a word look alike. One zstandard dictionary holds beginnings
 that toxic training texts have far more often than chance allows, the other the
@@ -15,6 +18,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +40,7 @@ ORDINARY_BEGINNINGS = 3_000
 TOXIC_BEGINNINGS = 2_000
 CHANCE = 1e-6  # of a beginning to be so much more frequent in toxic texts by accident
 REMEMBERED_WORDS = 300_000
+REMEMBERED_LETTERS = 64  # longer runs hardly come back
 
 
 def beginnings(word: str) -> list[str]:
@@ -43,6 +49,22 @@ def beginnings(word: str) -> list[str]:
     return [word[:n] for n in range(min(SHORTEST, len(word)), len(word) + 1)]
 
 
+@functools.cache
+def _signs() -> dict[int, str]:
+    """A space for every punctuation mark and symbol."""
+    return {k: " " for k in range(sys.maxunicode + 1) if unicodedata.category(chr(k))[0] in "PS"}
+
+
+def pieces(run: str) -> list[str]:
+    """The words of a run without white space."""
+    return [run] if run.isalnum() else run.translate(_signs()).split()
+
+
+def starts(piece: str) -> range:
+    """Where the windows of a word begin: at each letter if it is too long for one."""
+    return range(len(piece) - SHORTEST + 1 if len(piece) > LONGEST else 1)
+
+
 def coded(parts: list[str]) -> bytes:
     return b"".join(hashlib.blake2b(p.encode("utf-8", "replace"), digest_size=CODE_BYTES).digest() for p in parts)
 
@@ -64,11 +86,15 @@ class ToxicityModel:
 
 
 class Windows(dict):
-    """Word -> 1 if it is a toxic window, else 0; words are compressed when first met."""
+    """Run without white space -> (toxic windows, windows); runs are compressed when first met.
+
+    Windows that overlap a toxic one are not counted again.
+    """
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.threshold = model.threshold
+        self.known = frozenset(model.toxic)
         settings = zstandard.ZstdCompressionParameters(
             window_log=18, hash_log=15, chain_log=15, search_log=4, strategy=zstandard.STRATEGY_DFAST, min_match=7,
             write_content_size=0, write_dict_id=0, write_checksum=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
@@ -85,10 +111,23 @@ class Windows(dict):
         ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
         return ordinary - toxic
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = int(self.gain(word[:LONGEST + 1]) >= self.threshold)
+    def toxic(self, start: str) -> bool:
+        # without a known beginning the toxic dictionary cannot save a byte
+        return not self.known.isdisjoint(beginnings(start)) and self.gain(start) >= self.threshold
+
+    def __missing__(self, run: str) -> tuple[int, int]:
+        hits, total = 0, 0
+        for piece in pieces(run):
+            total += -(-len(piece) // LONGEST)
+            free = 0
+            for at in starts(piece):
+                if at >= free and self.toxic(piece[at:at + LONGEST + 1]):
+                    hits, free = hits + 1, at + LONGEST
+        found = hits or int(self.toxic(run[:LONGEST + 1])), max(total, 1)
+        if len(run) <= REMEMBERED_LETTERS:
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+            self[run] = found
         return found
 
 
@@ -98,9 +137,9 @@ def window_counts(column: pa.Array, windows: Windows) -> tuple[np.ndarray, np.nd
     hits, total = [], []
     for first, end in row_blocks(offsets):
         for text in column.slice(first, end - first).to_pylist():
-            words = (text or "").lower().split()
-            hits.append(sum(map(windows.__getitem__, words)))
-            total.append(len(words))
+            found = [windows[run] for run in (text or "").lower().split()]
+            hits.append(sum(h for h, _ in found))
+            total.append(sum(n for _, n in found))
     return np.array(hits, np.int64), np.array(total, np.int64)
 
 
@@ -109,7 +148,8 @@ def _beginning_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            words = set(text.lower().split())
+            runs = set(text.lower().split())
+            words = runs | {piece[at:at + LONGEST + 1] for run in runs for piece in pieces(run) for at in starts(piece)}
             counts[label].update({p for w in words for p in beginnings(w)})
         parts = list(counts[0] | counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array([counts[1][p] for p in parts], pa.int64()),
