@@ -1,6 +1,6 @@
 """Main text of made-up pages."""
 
-from vaultflow.llm.pages import extract_main_text
+from vaultflow.llm.pages import extract_main_text, main_text
 
 MENU = "<div class='x1'><ul><li><a href='/'>Home</a></li><li>Shop</li></ul></div>"
 
@@ -23,5 +23,13 @@ def test_pages_of_a_site(spark):
     assert [text[k] for k in (100, 101, 102, 103, -1)] == ["", "", "plain text", "open text", "a b"]
 
 
+def test_wrappers_around_the_article_stay():
+    article = "<article><h1>Title</h1><p>Text</p><div class='related'><article>More</article></div></article>"
+    for wrapped in (f"<html><body class='has-sidebar'>{article}</body></html>", "<body><form action='/'><p>Title</p>Text<button>Go</button></form></body>",
+                    f"<html><head><title>T</title><body>{article}", "<head><meta charset=utf-8><title>T</title><p>Title<p>Text",
+                    f"<div class='with-sidebar'>{article}</div><div class='sidebar'><p>Other</p></div>", f"<main><div class='no-comments'>{article}</div></main>"):
+        assert main_text(wrapped, frozenset()) == "Title Text", wrapped
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

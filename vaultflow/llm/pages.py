@@ -6,8 +6,9 @@ or fill it with different texts; menus and notices repeat both. Importance is
 one minus the entropy, over the host's pages, of the layouts and of the texts
 that the branch shows; hosts with few pages lean on the tree of all hosts.
 Branches of low importance are cut from every page of the host. Elements whose
-very name says that they hold no article text (navigation, forms, scripts) are
-cut in any case, and an element marked as the article is kept.
+very name says that they hold no article text (navigation, buttons, scripts) are
+cut in any case, unless they are wrapped around the page's article, and an
+element marked as the article is kept.
 
 The tree holds one row for each branch of a host and grows with the number of
 templates; counts are added up in each task before they are shuffled.
@@ -20,6 +21,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,7 +37,8 @@ PAGES_TO_TRUST = 20  # with so many pages a host counts as much as all hosts tog
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)|<\Z|</\Z", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # elements that never hold article text
-CUT_TAGS = frozenset("head nav footer aside form button select textarea script style noscript template iframe object svg canvas audio video dialog menu".split())
+CUT_TAGS = frozenset("head nav footer aside button select textarea script style noscript template iframe object svg canvas audio video dialog menu".split())
+HEAD_TAGS = frozenset("head title meta link base script style noscript template".split())  # all others end the head
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # elements within a line of text; all others end a block
@@ -53,49 +56,95 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def text_pieces(page: str) -> Iterator[tuple[str, str, bool]]:
+def text_pieces(page: str) -> list[tuple[str, str, bool]]:
     """(branch, text, within the article) of every stretch of text, in page order.
 
     A piece is a line break or the end of a block if its text is one space.
-    Elements that never hold article text are left out.
+    Elements that never hold article text are left out, but not those around the
+    page's article, whatever their names.
     """
+    articles: list[Article] = []
+    found = list(_walk(page, frozenset(), articles))
+    if any(a.hidden for a in articles):
+        around = main_article(articles, len(page))
+        if around.hidden:
+            return list(_walk(page, frozenset(around.path), []))
+    return found
+
+
+@dataclass
+class Article:
+    path: tuple[int, ...]  # where the elements around it and itself start
+    hidden: bool  # in an element that is cut
+    end: int | None = None
+
+
+def main_article(articles: list[Article], size: int) -> Article:
+    """The longest marked article, or the one within it that makes up most of it."""
+    def length(a: Article) -> int:
+        return (size if a.end is None else a.end) - a.path[-1]
+
+    best, *others = sorted(articles, key=length, reverse=True)
+    for other in others:
+        if best.path[-1] in other.path and 2 * length(other) >= length(best):
+            best = other
+    return best
+
+
+def _walk(page: str, spared: frozenset[int], articles: list[Article]) -> Iterator[tuple[str, str, bool]]:
+    """The pieces of text; ``spared`` elements are not cut by name, and ``articles`` receives the marked ones."""
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, branch, cut, article
+    begun = [0]  # where the elements on the stack start
+    open_articles: dict[int, Article] = {}
     at, size = 0, len(page)
     while at < size:
         token = TOKEN.search(page, at)
         end = token.start() if token else size
+        tag = token[2].lower() if token and token[2] else ""
+        if stack[-1][0] == "head" and (tag and not token[1] and tag not in HEAD_TAGS or page[at:end].strip()):
+            del stack[-1:], begun[-1:]  # its end tag may be left out
         _, branch, cut, article = stack[-1]
         if end > at and not cut:
             yield branch, html.unescape(page[at:end]), article
         if not token:
             return
         at = token.end()
-        if not token[2]:
+        if not tag:
             continue
-        tag = token[2].lower()
         if tag not in INLINE_TAGS and not cut:
             yield branch, " ", article
         if token[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
-                    del stack[depth:]
+                    for start in begun[depth:] if open_articles else ():
+                        if start in open_articles:
+                            open_articles.pop(start).end = at
+                    del stack[depth:], begun[depth:]
                     break
             continue
         if tag in VOID_TAGS:
             continue
         words = {w for found in NAMES.findall(token[3]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w} if token[3] else set()
-        cut = cut or tag in CUT_TAGS or bool(words & CUT_NAMES) or tag == "header" and not article
+        named = bool(words & CUT_NAMES) and tag not in ("html", "body")
+        if token.start() not in spared:
+            cut = cut or tag in CUT_TAGS or named or tag == "header" and not article
         if tag in RAW_TAGS:
             close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = close.end() if close else size
             continue
         if tag in INLINE_TAGS and not cut:
             stack.append((tag, branch, False, article))
+            begun.append(token.start())
             continue
         if tag in ("p", "li") and stack[-1][0] == tag:  # their end tags may be left out
             stack.pop()
+            begun.pop()
             _, branch, _, article = stack[-1]
-        article = article or tag in ARTICLE_NAMES or bool(words & ARTICLE_NAMES)
+        begun.append(token.start())
+        if tag in ARTICLE_NAMES or words & ARTICLE_NAMES and not named and tag not in CUT_TAGS:
+            articles.append(Article(tuple(begun[1:]), cut))
+            open_articles[token.start()] = articles[-1]
+        article = article or tag in ARTICLE_NAMES or bool(words & ARTICLE_NAMES) and tag not in ("html", "body")
         stack.append((tag, f"{branch}/{'.'.join([tag, *sorted(words)])}", cut, article))
 
 
