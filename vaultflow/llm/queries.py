@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.llm import bpe, language, neighbours, packing, pages, quality, toxicity
+from vaultflow.llm.lexical_search import rank_documents
 from vaultflow.llm.near_duplicates import near_duplicate_groups
+from vaultflow.llm.rank_bpe import rank_round_trip_digests
 from vaultflow.llm.repeats import remove_repeats
+from vaultflow.llm.token_alignment import summarize_alignment
 from vaultflow.llm.training import in_fold
 
 
@@ -70,3 +73,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     return remove_repeats(documents(spark, folder)).drop("kept")
+
+
+def ranked_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids in the multilingual vocabulary, and of the bytes decoded from them."""
+    return rank_round_trip_digests(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for every benchmark item, searched among all."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer lie on each other in every document."""
+    return summarize_alignment(documents(spark, folder))
