@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from conftest import data_dir
-from vaultflow.plans.refresh import _read_text, _write_text
+from vaultflow.session import read_text, replace_text
 from vaultflow.sources.tables import InputTables
 
 
@@ -19,6 +19,6 @@ def test_only_optional_tables_may_be_absent(spark, scratch):
 
 def test_run_pointer_is_replaced_as_a_whole(spark, scratch):
     for text in ("first", "second"):
-        _write_text(spark, f"{scratch}/CURRENT", text)
-        assert _read_text(spark, f"{scratch}/CURRENT") == text
+        replace_text(spark, f"{scratch}/CURRENT", text)
+        assert read_text(spark, f"{scratch}/CURRENT") == text
     assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["CURRENT"]

@@ -12,7 +12,6 @@ FOLDER = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 WRITTEN = {
     "register_vaults": ("register_vaults", ["indexer_seed"]),
     "derive_users": ("derive_users", []),
-    "ingest_vault_logs": ("ingest_vault_logs", ["transfer_facts", "settlement_facts", "rejected_logs", "indexer_state"]),
     "apply_keeper_reports": ("bot_status", ["rejected_keeper_reports"]),
     "decode_logs": (None, ["rejected_logs"]),
     "confirmed_logs": (None, ["held_logs"]),

@@ -20,9 +20,10 @@ from vaultflow.operators import ingest as ing
 from vaultflow.operators import lifecycle as lc
 from vaultflow.operators import positions as pos
 from vaultflow.operators import snapshots as sn
-from vaultflow.plans import analytics, keeper, quality, reports
+from vaultflow.plans import analytics, keeper, quality, reports, resume
 from vaultflow.plans.context import VaultData
-from vaultflow.plans.refresh import publish_job
+from vaultflow.plans.event_store import EventStore
+from vaultflow.plans.refresh import job_root, publish_job
 from vaultflow.sources import deployments as dep
 from vaultflow.sources import logs as lg
 from vaultflow.sources.registry import VAULT_COLUMNS, seed_indexer_cursors
@@ -101,15 +102,19 @@ def attach_block_time(spark: SparkSession, base: str) -> DataFrame:
 
 # ingest and facts ----------------------------------------------------------------
 
+def event_store(spark: SparkSession, base: str) -> EventStore:
+    """The stored event tables of an input folder, to which the ingest jobs append."""
+    return EventStore(spark, job_root(spark, base, "events"))
+
+
 def ingest_vault_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Event headers; publishes them with the typed facts, the rejected logs and every vault's cursor."""
-    d = _data(spark, base)
-    return publish_job(
-        spark, base, "ingest_vault_logs", ingest_vault_logs=d.headers, deposit_request_facts=d.deposit_facts,
-        redeem_request_facts=d.redeem_facts, settlement_facts=d.settlements, transfer_facts=d.transfers,
-        return_facts=d.returns, vault_change_facts=d.changes, request_signal_facts=d.signals,
-        rejected_logs=ing.rejected_logs(d.decoded),
-        indexer_state=ing.vault_cursors(d.decoded, d.deployments, d.heads, d.headroom))
+    """Event headers; appends those not stored yet, with their typed facts, the rejected logs and every vault's cursor."""
+    return resume.append_vault_logs(_data(spark, base), event_store(spark, base))
+
+
+def resume_vault_ingest(spark: SparkSession, base: str, cursors: DataFrame | None = None) -> DataFrame:
+    """Ingest after every vault's saved cursor only; pass the stored ``indexer_state`` to go on from the last run."""
+    return resume.resume_vault_ingest(_data(spark, base), event_store(spark, base), cursors)
 
 
 def rejected_vault_logs(spark: SparkSession, base: str) -> DataFrame:

@@ -24,22 +24,46 @@ HEADER_COLUMNS = ("chain_id", "vault_address", "block_number", "log_index", "tra
                   "event_type", "event_timestamp", "transaction_status")
 
 
-def vault_log_candidates(raw_logs: DataFrame, deployments: DataFrame, heads: DataFrame,
-                         headroom: int = DEFAULT_HEADROOM) -> DataFrame:
-    """Tracked-topic logs of active vaults inside [genesis, head − headroom].
+def ingest_ranges(deployments: DataFrame, heads: DataFrame, headroom: int = DEFAULT_HEADROOM,
+                  cursors: DataFrame | None = None) -> DataFrame:
+    """(chain_id, vault_address, genesis_block_number, saved_block, from_block, to_block) of every active vault.
 
-    Repeated rows are still present; ``dedup_decode`` removes them.
+    A vault is read up to ``head - headroom``, from the block after its saved cursor
+    on, or from its genesis if it has none. Chains without a head have no range.
+    ``cursors`` may name a vault several times; the lowest of its blocks counts.
     """
     active = (deployments.filter(F.col("continue_indexing"))
-              .select("chain_id", F.col("vault_address").alias("address"), "genesis_block_number"))
-    h = F.broadcast(heads.select("chain_id", "head_block"))
+              .select("chain_id", "vault_address", "genesis_block_number")
+              .join(F.broadcast(heads.select("chain_id", "head_block")), "chain_id"))
+    if cursors is None:
+        active = active.withColumn("saved", F.lit(None).cast("bigint"))
+    else:
+        saved = (cursors.groupBy("chain_id", F.lower("vault_address").alias("vault_address"))
+                 .agg(F.min("last_processed_block").alias("saved")))
+        active = active.join(saved, ["chain_id", "vault_address"], "left")
+    return (active.withColumn("saved_block", F.coalesce("saved", F.col("genesis_block_number") - 1))
+            .select("chain_id", "vault_address", "genesis_block_number", "saved_block", (F.col("saved_block") + 1).alias("from_block"),
+                    (F.col("head_block") - headroom).alias("to_block")))
+
+
+def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Tracked-topic logs of the vaults inside their ranges, never before a vault's genesis.
+
+    Repeated rows are still present; ``dedup_decode`` removes them.
+    """
+    own = ranges.select("chain_id", F.col("vault_address").alias("address"), F.greatest("from_block", "genesis_block_number").alias("__from"),
+                        F.col("to_block").alias("__to"))
     return (raw_logs.filter(F.col("topic0").isin(list(TRACKED_TOPICS)))
             .withColumn("address", F.lower("address"))
-            .join(active, ["chain_id", "address"])
-            .join(h, "chain_id")
-            .filter((F.col("block_number") >= F.col("genesis_block_number"))
-                    & (F.col("block_number") <= F.col("head_block") - headroom))
-            .drop("genesis_block_number", "head_block"))
+            .join(own, ["chain_id", "address"])
+            .filter((F.col("block_number") >= F.col("__from")) & (F.col("block_number") <= F.col("__to")))
+            .drop("__from", "__to"))
+
+
+def vault_log_candidates(raw_logs: DataFrame, deployments: DataFrame, heads: DataFrame,
+                         headroom: int = DEFAULT_HEADROOM) -> DataFrame:
+    """Tracked-topic logs of active vaults inside [genesis, head − headroom], repeated rows included."""
+    return logs_in_ranges(raw_logs, ingest_ranges(deployments, heads, headroom))
 
 
 def dedup_decode(candidates: DataFrame, blocks: DataFrame) -> DataFrame:

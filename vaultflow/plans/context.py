@@ -28,7 +28,7 @@ class VaultData:
         self.headroom = headroom
         self.materialize = materialize
         # Input tables supplied as DataFrames instead of files (for example the
-        # logs a stream has staged so far).
+        # logs a stream has staged so far), or ``decoded_logs`` instead of raw ones.
         self.overrides = dict(overrides or {})
         self._work: WorkFolder | None = None
         self._tables = 0
@@ -83,6 +83,8 @@ class VaultData:
     # ingest and facts ---------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
+        if "decoded_logs" in self.overrides:
+            return self._cut(self.overrides["decoded_logs"])
         return self._cut(ingest.decoded_vault_logs(self.raw_logs, self.blocks, self.heads,
                                                    self.deployments, self.headroom))
 

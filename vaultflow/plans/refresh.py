@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from vaultflow.operators import ingest as ing
 from vaultflow.plans import keeper
 from vaultflow.plans.context import VaultData
+from vaultflow.session import path_exists, read_text, replace_text
 from vaultflow.sources.deployments import FACTORY_COLUMNS
 from vaultflow.sources.registry import VAULT_COLUMNS, seed_indexer_cursors
-from vaultflow.streaming.tables import path_exists, published_root
+from vaultflow.streaming.tables import published_root
 
 # (table, key) of dimensions that only ever gain rows
 INSERT_IF_ABSENT = {
@@ -42,28 +43,6 @@ INSERT_IF_ABSENT = {
 }
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return rows[0][0].strip() if rows else None
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file by renaming a finished one over it, so readers see the old or the new text."""
-    context = spark.sparkContext
-    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
-    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}-{uuid.uuid4().hex}")
-    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
-    out = target.getFileSystem(conf).create(fresh, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    rename = getattr(hadoop, "Options$Rename")
-    options = context._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    files.rename(fresh, target, options)
-
-
 def model_tables(d: VaultData) -> dict[str, DataFrame]:
     """The derived tables of one run, by producing query name, in dependency order."""
     return {
@@ -121,7 +100,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], counte
     """
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{root}/runs/{run_id}"
-    previous = _read_text(spark, f"{root}/CURRENT")
+    previous = read_text(spark, f"{root}/CURRENT")
     counts = []
     for name, df in tables.items():
         key = INSERT_IF_ABSENT.get(name)
@@ -136,7 +115,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], counte
             counts.append((name, spark.read.parquet(path).count()))
     if counted:
         spark.createDataFrame(counts, "table_name string, rows long").write.mode("errorifexists").parquet(f"{run_dir}/_counts")
-    _write_text(spark, f"{root}/CURRENT", run_id)
+    replace_text(spark, f"{root}/CURRENT", run_id)
     return run_dir
 
 
@@ -154,7 +133,7 @@ def publish_job(spark: SparkSession, base: str, job: str, **tables: DataFrame) -
 
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the run that is published below ``root``."""
-    return spark.read.parquet(f"{root}/runs/{_read_text(spark, f'{root}/CURRENT')}/{name}")
+    return spark.read.parquet(f"{root}/runs/{read_text(spark, f'{root}/CURRENT')}/{name}")
 
 
 def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

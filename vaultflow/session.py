@@ -62,6 +62,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.text(path, wholetext=True).collect()
+    return rows[0][0].strip() if rows else None
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file by renaming a finished one over it, so readers see the old or the new text."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}-{uuid.uuid4().hex}")
+    files = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    out = target.getFileSystem(conf).create(fresh, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(fresh, target, options)
+
+
 class WorkFolder:
     """Intermediate tables of one job, below the shared checkpoint folder.
 
