@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.operators import events as ev
+from vaultflow.operators import gains
 from vaultflow.operators import ingest as ing
 from vaultflow.operators import lifecycle as lc
 from vaultflow.operators import positions as pos
@@ -333,6 +334,11 @@ def log_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
 
 # analytics -------------------------------------------------------------------------
 
+def realized_gains(spark: SparkSession, base: str) -> DataFrame:
+    """Every withdrawal's shares matched with the deposits they came from, first in, first out."""
+    return gains.realized_gains(_data(spark, base).returns)
+
+
 def settlement_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.settlement_wait_quantiles(_data(spark, base))
 
@@ -430,6 +436,11 @@ def stream_vault_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return run(spark, base)
 
 
+def stream_redeem_surges(spark: SparkSession, base: str) -> DataFrame:
+    from vaultflow.streaming.jobs import stream_redeem_surges as run
+    return run(spark, base)
+
+
 def hourly_vault_flows_stream(spark: SparkSession, base: str) -> DataFrame:
     from vaultflow.streaming.jobs import hourly_vault_flows_stream as run
     return run(spark, base)

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultflow.session import checkpoint_dir, path_exists
@@ -34,18 +35,28 @@ def _root(spark: SparkSession, name: str, inputs: tuple[str, ...]) -> str:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by=PARTITION_COLUMNS) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are.
-
-    The file committer publishes a partition only when its task set commits,
-    so readers never see a half-written partition.
-    """
+    """Replace exactly the partitions present in ``df``; others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_vaults(rows: DataFrame, vaults: DataFrame, path: str) -> None:
+    """Replace all stored rows of the given vaults by ``rows``; other vaults stay as they are.
+
+    Each vault is a partition, and only partitions that are written are replaced. So
+    every vault also gets a row without a value in ``stored``, which readers leave
+    out: a vault that has no rows any more then loses its old ones. The file
+    committer publishes a partition only when its task set commits, so readers never
+    see a half-written one.
+    """
+    kept = rows.join(vaults, list(PARTITION_COLUMNS), "left_semi").withColumn("stored", F.lit(True))
+    (kept.unionByName(vaults.select(*PARTITION_COLUMNS), allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned output table with the given column order and types."""
+    """Read a table of ``replace_vaults`` with the given column order and types."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).filter("stored")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
