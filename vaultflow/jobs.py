@@ -283,6 +283,11 @@ def paginate_activity(spark: SparkSession, base: str, address: str | None = None
     return reports.paginate_activity(_data(spark, base), address, offset, limit)
 
 
+def paginate_positions(spark: SparkSession, base: str, address: str | None = None, chain_id: int | None = None,
+                       offset: int = 0, limit: int = 20) -> DataFrame:
+    return reports.paginate_positions(_data(spark, base), address, chain_id, offset, limit)
+
+
 def result_totals(spark: SparkSession, base: str, address: str | None = None, offset: int = 0,
                   limit: int = 20) -> DataFrame:
     return reports.result_totals(_data(spark, base), address, offset, limit)
@@ -454,3 +459,9 @@ def stream_keeper_status(spark: SparkSession, base: str) -> DataFrame:
 def refresh_vault_tables(spark: SparkSession, base: str) -> DataFrame:
     from vaultflow.plans.refresh import refresh_vault_tables as run
     return run(spark, base)
+
+
+def publish_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Write every report from the latest refresh's tables; returns the rows per report and chain."""
+    from vaultflow.plans.published import publish_reports as run
+    return run(spark, base)

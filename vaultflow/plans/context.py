@@ -116,6 +116,15 @@ class VaultData:
     def returns(self) -> DataFrame:
         return facts.return_facts(self.decoded)
 
+    @cached_property
+    def returns_tx(self) -> DataFrame:
+        """Returns plus their transaction hash."""
+        return facts.return_facts(self.decoded, extra=("transaction_hash",))
+
+    @cached_property
+    def transfers_tx(self) -> DataFrame:
+        return facts.transfer_facts(self.decoded, extra=("transaction_hash",))
+
     @cached_property
     def changes(self) -> DataFrame:
         return facts.vault_change_facts(self.decoded)

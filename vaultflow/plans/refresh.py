@@ -19,10 +19,12 @@ exists in the published run are kept as they were, new keys are added.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultflow.operators import ingest as ing
 from vaultflow.plans import keeper
@@ -74,17 +76,20 @@ def side_tables(d: VaultData) -> dict[str, DataFrame]:
         "rejected_keeper_reports": keeper.rejected_keeper_reports(d),
         "indexer_state": ing.vault_cursors(d.decoded, d.deployments, d.heads, d.headroom),
         "indexer_seed": seed_indexer_cursors(d.vaults),
+        "vault_assets": d.vaults.select("chain_id", "vault_address", "asset_address"),
     }
 
 
-SIDE_TABLES = ("rejected_logs", "rejected_keeper_reports", "indexer_state", "indexer_seed")
+SIDE_TABLES = ("rejected_logs", "rejected_keeper_reports", "indexer_state", "indexer_seed", "vault_assets")
 
 
 def _write(df: DataFrame, path: str) -> None:
+    """Write a table, and its columns beside it: a partitioned table without rows has no file that names them."""
     writer = df.write.mode("errorifexists")
     if "chain_id" in df.columns:
         writer = writer.partitionBy("chain_id")
     writer.parquet(path)
+    replace_text(df.sparkSession, f"{path}.columns", df.schema.json())
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -131,9 +136,21 @@ def publish_job(spark: SparkSession, base: str, job: str, **tables: DataFrame) -
     return _read(spark, f"{run_dir}/{name}", df)
 
 
+def run_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
+    """A table of one run, with the columns it was written with."""
+    schema = StructType.fromJson(json.loads(read_text(spark, f"{run_dir}/{name}.columns")))
+    return spark.read.schema(schema).parquet(f"{run_dir}/{name}").select(*schema.fieldNames())
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The folder of the run that is published below ``root`` now."""
+    run_id = read_text(spark, f"{root}/CURRENT")
+    return run_id and f"{root}/runs/{run_id}"
+
+
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the run that is published below ``root``."""
-    return spark.read.parquet(f"{root}/runs/{read_text(spark, f'{root}/CURRENT')}/{name}")
+    return run_table(spark, current_run(spark, root), name)
 
 
 def refresh_vault_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

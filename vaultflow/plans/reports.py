@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from vaultflow.functions.timecols import EPOCH, iso_text
 from vaultflow.operators.asof import Scan, ordered_scan
+from vaultflow.operators.positions import peer_transfers
 from vaultflow.operators.snapshots import DEFAULT_AS_OF, snapshot_as_of, time_range_filter
 from vaultflow.plans.context import VaultData
 from vaultflow.sources.schemas import AMOUNT, FEE, PRICE
@@ -158,14 +159,12 @@ def activity_rows(data: VaultData, chain_id: int | None = None, address: str | N
         *VAULT, "block_number", "log_index", F.col("transaction_hash").alias("tx_hash"),
         "event_timestamp", F.col("status").alias("kind"), none_a.alias("assets"), "shares",
         none_s.alias("referral_address"))
-    from vaultflow.operators import facts, positions
-    ret = facts.return_facts(data.decoded, extra=("transaction_hash",)).select(
+    ret = data.returns_tx.select(
         F.col("owner_address").alias("user_address"), F.lit("vault_returns").alias("source_table"),
         *VAULT, "block_number", "log_index", F.col("transaction_hash").alias("tx_hash"),
         "event_timestamp", F.col("return_type").alias("kind"), "assets", "shares",
         none_s.alias("referral_address"))
-    peers = positions.peer_transfers(facts.transfer_facts(data.decoded, extra=("transaction_hash",)),
-                                     data.deployments, extra=("transaction_hash",)).select(
+    peers = peer_transfers(data.transfers_tx, data.deployments, extra=("transaction_hash",)).select(
         F.col("party_address").alias("user_address"), F.lit("transfers").alias("source_table"),
         *VAULT, "block_number", "log_index", F.col("transaction_hash").alias("tx_hash"),
         "event_timestamp", F.col("direction").alias("kind"), none_a.alias("assets"),
@@ -236,6 +235,28 @@ def result_totals(data: VaultData, address: str | None = None, offset: int = 0,
                          F.when(nxt < F.col("total"), nxt).alias("next_offset"))
 
 
+def paginate_positions(data: VaultData, address: str | None = None, chain_id: int | None = None, offset: int = 0,
+                       limit: int = 20) -> DataFrame:
+    """One page of both position reports for each user and chain, with the total and the next page's offset.
+
+    A user has at most one row per vault of the chain, so numbering them takes a
+    window of bounded size.
+    """
+    _check_page(offset, limit)
+    columns = ["chain_id", "user_address", "vault_address", "vault_id", "vault_name", "share_price"]
+    page = []
+    for report, rows, order in (
+            ("integrated_position", integrated_position(data, chain_id, address=address), [F.asc_nulls_last("vault_name")]),
+            ("user_position", user_position(data, chain_id, address), [F.desc_nulls_last("position_value")])):
+        user = Window.partitionBy("chain_id", "user_address")
+        number = F.row_number().over(user.orderBy(*order, F.asc_nulls_last("vault_id"), "vault_address"))
+        page.append(rows.select(F.lit(report).alias("report"), *columns, F.col("position_value").cast("double").alias("position_value"),
+                                number.cast("bigint").alias("row_number"), F.count("*").over(user).alias("total")))
+    following = F.lit(offset + limit).cast("bigint")
+    return (page[0].unionByName(page[1]).filter((F.col("row_number") > offset) & (F.col("row_number") <= offset + limit))
+            .withColumn("next_offset", F.when(following < F.col("total"), following)))
+
+
 HISTORY_COLUMNS = ("chain_id", "vault_address", "block_number", "log_index", "event_timestamp",
                    "vault_name", "vault_symbol", "token_symbol", "token_decimals", "total_assets",
                    "total_shares", "share_price", "apy", "management_fee", "performance_fee",
@@ -265,18 +286,32 @@ def vault_metadata_report(data: VaultData, vault: tuple[int, str] | None = None)
             .groupBy(*VAULT)
             .agg(F.max(F.struct("updated_at", "created_at", "metadata")).alias("m"))
             .select(*VAULT, "m.*"))
-    parsed = F.try_parse_json(F.when(F.trim(F.col("metadata")) != "", F.col("metadata")))
-    text = F.to_json(parsed)
-    out = vaults.join(meta, VAULT, "left").withColumn("__v", parsed).withColumn("__t", text)
-    valid = F.col("__t").isNotNull() & (F.col("__t") != "null")
+    out = vaults.join(meta, VAULT, "left")
+    text = F.when(is_json(F.col("metadata")), F.col("metadata"))
+    structure = F.from_json(text, "structure struct<mother: string, children: array<string>>").getField("structure")
+    parsed = F.try_parse_json(text)
     return out.select(
-        "vault_id", *VAULT, F.when(valid, F.col("__t")).alias("metadata"),
-        F.when(valid, F.try_variant_get(F.col("__v"), "$.structure.mother", "string")).alias("mother"),
-        F.when(valid, F.try_variant_get(F.col("__v"), "$.structure.children", "array<string>"))
-        .alias("children"),
+        "vault_id", *VAULT, F.coalesce(F.to_json(parsed), text).alias("metadata"),
+        F.coalesce(F.try_variant_get(parsed, "$.structure.mother", "string"), structure.getField("mother")).alias("mother"),
+        F.coalesce(F.try_variant_get(parsed, "$.structure.children", "array<string>"), structure.getField("children")).alias("children"),
         iso_text(F.col("created_at")).alias("created_at"),
         iso_text(F.col("updated_at")).alias("updated_at"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value other than null; objects may repeat a key.
+
+    Counting the values between brackets reads the whole text, so nothing may follow
+    the value. That reader also allows single quotes, and parsing into a variant
+    refuses repeated keys: a text that the latter refuses counts if, with its strings
+    emptied, it has no other quotes.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    outline = F.regexp_replace(text, r'"(\\.|[^"\\\x00-\x1F])*"', '""')
+    only_double_quotes = ~F.regexp_replace(outline, '""', "").rlike("[\"']")
+    filled = (F.trim(text) != "") & (F.trim(text) != "null")
+    return F.coalesce(filled & one_value & (only_double_quotes | F.try_parse_json(F.when(filled, text)).isNotNull()), F.lit(False))
+
+
 __all__ = ["integrated_position", "user_position", "user_activity", "paginate_activity",
            "result_totals", "snapshot_history", "vault_metadata_report", "PRICE"]
