@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultflow.operators import events as ev
-from vaultflow.operators import gains
+from vaultflow.operators import eta, gains
 from vaultflow.operators import ingest as ing
 from vaultflow.operators import lifecycle as lc
 from vaultflow.operators import positions as pos
@@ -348,6 +348,13 @@ def settlement_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.settlement_wait_quantiles(_data(spark, base))
 
 
+def settlement_eta(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """When pending requests will probably be settled; also publishes how earlier predictions have come true."""
+    d = _data(spark, base)
+    requests = eta.all_requests(d.deposit_requests, d.redeem_requests)
+    return publish_job(spark, base, "settlement_eta", settlement_eta=eta.settlement_eta(requests, as_of), settlement_eta_check=eta.check_eta(requests, as_of))
+
+
 def claim_latency(spark: SparkSession, base: str) -> DataFrame:
     return analytics.claim_latency(_data(spark, base))
 
