@@ -21,7 +21,7 @@ from vaultflow.operators import ingest as ing
 from vaultflow.operators import lifecycle as lc
 from vaultflow.operators import positions as pos
 from vaultflow.operators import snapshots as sn
-from vaultflow.plans import analytics, keeper, quality, reports, resume
+from vaultflow.plans import accounts, analytics, keeper, quality, reports, resume
 from vaultflow.plans.context import VaultData
 from vaultflow.plans.event_store import EventStore
 from vaultflow.plans.refresh import job_root, publish_job
@@ -344,6 +344,20 @@ def realized_gains(spark: SparkSession, base: str) -> DataFrame:
     return gains.realized_gains(_data(spark, base).returns)
 
 
+def investor_statements(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    d = _data(spark, base)
+    return accounts.investor_statements(d.returns, d.settlements, as_of)
+
+
+def redeem_liquidity(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.redeem_liquidity(_data(spark, base))
+
+
+def share_supply_audit(spark: SparkSession, base: str) -> DataFrame:
+    d = _data(spark, base)
+    return accounts.share_supply_audit(d.settlements, d.transfers)
+
+
 def settlement_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.settlement_wait_quantiles(_data(spark, base))
 
