@@ -8,7 +8,7 @@ from conftest import data_dir
 from sample_texts import ODD_TEXTS, prose, table
 from vaultflow.llm import queries
 from vaultflow.llm.language import identify_language, train_language
-from vaultflow.llm.quality import drop_poor, isotonic, quality_scores
+from vaultflow.llm.quality import drop_poor, isotonic, quality_scores, text_statistics
 from vaultflow.llm.toxicity import ToxicityModel, Windows, drop_toxic, score_toxicity, train_toxicity, window_counts
 
 
@@ -32,6 +32,14 @@ def test_toxicity_and_quality(spark):
     assert ranked_right(good) > 0.95 and (good["predicted"] == good["truth"]).mean() > 0.95
 
 
+def test_equal_texts_have_equal_statistics():
+    """Whatever stands before them: words, signs and single bytes don't repeat across texts."""
+    for text in ("foo", "## two\n\n", "a a b", ""):
+        for others in (["foo"], ["##", None], ["x a", "\n"], ["", "b"]):
+            rows = text_statistics(pa.array([text, *others, text, text]))
+            assert (rows[[0, -2, -1]] == text_statistics(pa.array([text]))).all()
+
+
 def test_languages(spark):
     folder = data_dir("sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").filter("lang IS NOT NULL")

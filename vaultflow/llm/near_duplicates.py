@@ -5,9 +5,9 @@ SuperMinHash signature: every shingle takes a rank in each slot from a
 permutation of the slots, so the slots are correlated and estimates vary less
 than with independent hashes; ranks are tried in rising order, and a text is
 finished as soon as no later rank could win a slot. Sets that share a band of
-slots meet in a bucket. There every set proposes the partners that look most
-like it among those it is not yet linked with; the full shingle sets decide,
-and union-find joins what is confirmed. A bucket with very many sets is split
+slots meet in a bucket. There every component of sets that are linked already, at
+first every set, proposes the partner outside that looks most like one of its own;
+the full shingle sets decide, and union-find joins what is confirmed. A bucket with very many sets is split
 for that, and sets with many links, such as the original of many copies, are
 shown to all its parts. Rounds go on until nothing new is proposed. Larger
 buckets that still hold several components are then compared whole, every set
@@ -89,6 +89,13 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.count_nonzero(a == b, axis=-1) / SLOTS
 
 
+def _outside(signed: np.ndarray, own: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How alike each of the rows is to each of the others, 0 within a component."""
+    like = np.stack([_likeness(signed[row], signed[others]) for row in rows])
+    like[own[rows][:, None] == own[others][None, :]] = 0
+    return like
+
+
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc, partner, likeness) within each group of rows with equal key and part, which come in order."""
     rest: pa.Table | None = None
@@ -111,21 +118,28 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shift in range(1, SMALL_GROUP):
             a = np.flatnonzero(small[:-shift] & (key[shift:] == key[:-shift])) if len(key) > shift else starts[:0]
             keep(a, a + shift, _likeness(signed[a], signed[a + shift]))
+        def keep_best(a: np.ndarray, b: np.ndarray, like: np.ndarray) -> None:
+            """The best pair of each component, so that a joined group proposes no more than a single set."""
+            order = np.lexsort((-like, own[a]))
+            first = order[np.append(True, own[a][order][1:] != own[a][order][:-1])]
+            keep(a[first], b[first], like[first])
+
         for start, length in zip(starts[lengths > SMALL_GROUP].tolist(), lengths[lengths > SMALL_GROUP].tolist()):
             inside = np.arange(start, start + length)
             if (own[inside] == own[start]).all():
                 continue
+            partners, alike = np.zeros(length, np.int64), np.zeros(length)
             for at in range(0, length, 32):
-                rows = inside[at:at + 32]
-                like = np.stack([_likeness(signed[row], signed[inside]) for row in rows])
-                like[own[rows][:, None] == own[inside][None, :]] = 0
-                best = np.argpartition(-like, PARTNERS, 1)[:, :PARTNERS]
-                keep(np.repeat(rows, PARTNERS), inside[best.ravel()], np.take_along_axis(like, best, 1).ravel())
-            for at in range(0, len(centres := inside[central[inside]]), 32):
-                rows = centres[at:at + 32]
-                like = np.stack([_likeness(signed[row], signed[inside]) for row in rows])
-                like[own[rows][:, None] == own[inside][None, :]] = 0
-                keep(rows[like.argmax(0)], inside, like.max(0))
+                like = _outside(signed, own, inside[at:at + 32], inside)
+                partners[at:at + 32], alike[at:at + 32] = inside[like.argmax(1)], like.max(1)
+            keep_best(inside, partners, alike)
+            if len(centres := inside[central[inside]]):
+                partners, alike = np.zeros(length, np.int64), np.zeros(length)
+                for at in range(0, len(centres), 32):
+                    like = _outside(signed, own, centres[at:at + 32], inside)
+                    better = like.max(0) > alike
+                    partners[better], alike[better] = centres[at + like.argmax(0)[better]], like.max(0)[better]
+                keep_best(inside, partners, alike)
         doc, partner, like = (np.concatenate(x) for x in zip(*found))
         return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(partner), pa.array(like)], ["doc", "partner", "likeness"])
 

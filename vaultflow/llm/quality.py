@@ -48,6 +48,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
         doubled[1:] &= part[1:] == part[:-1]
         again = np.zeros(len(words), bool)
         again[1:] = words[1:] == words[:-1]
+        doubled[at[:-1][at[:-1] < len(part)]] = again[of[:-1][of[:-1] < len(words)]] = False  # nothing stands before a text's start
 
         def total(flags: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(flags)])[ends])

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vaultflow.llm.columns import BLOCK_BYTES, flat_text, mix, powers, ranges, row_blocks
 from vaultflow.session import WorkFolder
@@ -32,6 +33,8 @@ ANCHOR_BYTES = 64
 INDEX_BYTES = 1 << 20
 MOST_SEGMENTS = 2_000  # different ones of an anchor that are indexed together
 BLOCK_WINDOWS = 16
+CUT_BYTES = 4 * BLOCK_BYTES  # of texts that are cut at a time
+RESULTS = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
 BYTE_VALUES = mix(np.arange(5001, 5257, dtype=np.uint64))
 SEGMENT = "anchor long, segment long, row long, start int, windows int, lead int"
 
@@ -271,24 +274,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
-        spans = batch.column("spans")
-        for k, text in enumerate(batch.column("text").to_pylist()):
-            data = (text or "").encode("utf-8", "replace")
-            runs = 0
-            kept = data
-            if spans[k].is_valid:
-                a, b = (spans[k].values.field(c).to_numpy() for c in "ab")
-                depth = np.zeros(len(data) + 1, np.int32)
-                np.add.at(depth, a, 1)
-                np.add.at(depth, b, -1)
-                gone = np.cumsum(depth)[:-1] > 0
-                runs = int((gone & ~np.append(False, gone[:-1])).sum())
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            for c, x in zip(out, (len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore"))):
-                out[c].append(x)
-        yield pa.RecordBatch.from_arrays([*map(batch.column, columns), *(pa.array(out[c], pa.string() if c.startswith("kept") else pa.int64()) for c in out)], [*columns, *out])
+    for whole in batches:
+        for first, end in row_blocks(flat_text(whole.column("text"))[1], CUT_BYTES):
+            batch = whole.slice(first, end - first)
+            out: dict[str, list] = {c: [] for c in RESULTS}
+            spans = batch.column("spans")
+            for k, text in enumerate(batch.column("text")):
+                data = np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
+                runs, kept = 0, data.tobytes()
+                if spans[k].is_valid:
+                    depth = np.zeros(len(data) + 1, np.int32)
+                    for edge, step in (("a", 1), ("b", -1)):
+                        np.add.at(depth, spans[k].values.field(edge).to_numpy(), step)
+                    gone = np.cumsum(depth, dtype=np.int32)[:-1] > 0
+                    runs = int((gone & ~np.append(False, gone[:-1])).sum())
+                    kept = data[~gone].tobytes()
+                for c, x in zip(out, (len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore"))):
+                    out[c].append(x)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), *(pa.array(out[c], pa.string() if c.startswith("kept") else pa.int64()) for c in out)],
+                                             [*columns, *out])
 
 
 def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -299,10 +303,9 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Data
     cut has broken). A window is ``MIN_BYTES`` bytes of UTF-8 within one text; it
     repeats if it starts at another place of the corpus, the same text included,
     and all its places go. Null texts count as empty; every row gives one row.
+    Columns to keep whose names clash with the results' can be given within a struct.
     """
-    kept = docs.select(*keep).schema
     rows = (docs.select(*dict.fromkeys([*keep, "text"]), row_key().alias("text_row"))
             .join(repeated_spans(docs).withColumnRenamed("row", "text_row"), "text_row", "left"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                        "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"])
+    schema = StructType([*docs.select(*keep).schema.fields, *(StructField(c, StringType() if c.startswith("kept") else LongType()) for c in RESULTS)])
     return rows.select(*dict.fromkeys([*keep, "text"]), "spans").mapInArrow(lambda batches: _cut(batches, list(keep)), schema)
