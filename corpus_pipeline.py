@@ -33,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur in more than one place."""
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    found = repeats.remove_repeats(docs, others).withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long"))
-    return found.select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("document")), ("document",))
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return found.select(*[(new[c] if c in new else F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
