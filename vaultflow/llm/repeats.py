@@ -33,6 +33,7 @@ ANCHOR_BYTES = 64
 INDEX_BYTES = 1 << 20
 MOST_SEGMENTS = 2_000  # different ones of an anchor that are indexed together
 BLOCK_WINDOWS = 16
+SEGMENT_BYTES = BLOCK_BYTES // 4  # of texts whose windows are looked at together, at some 150 bytes of memory each
 CUT_BYTES = 4 * BLOCK_BYTES  # of texts that are cut at a time
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
 BYTE_VALUES = mix(np.arange(5001, 5257, dtype=np.uint64))
@@ -81,9 +82,9 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         names = batch.column("row").to_numpy()
         data, offsets = flat_text(batch.column("text"))
-        for first, end in row_blocks(offsets):
+        for first, end in row_blocks(offsets, SEGMENT_BYTES):
             a, b = offsets[first], offsets[end]
-            step = BLOCK_BYTES if b - a > BLOCK_BYTES else max(b - a, 1)
+            step = SEGMENT_BYTES if b - a > SEGMENT_BYTES else max(b - a, 1)
             for at in range(a, b, step):  # parts of a long text share the windows' overlap
                 part = data[at:min(at + step + MIN_BYTES - 1, b)]
                 edges = offsets[first:end + 1] - a if step >= b - a else np.array([0, len(part)])
