@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import functools
 from collections.abc import Iterator
 
@@ -65,3 +67,18 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, STEP, np.uint64), np.full(size, pow(STEP, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker process lives on after its task, beside those of other jobs."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; what each of them took is released before the next one comes."""
+    for batch in batches:
+        yield batch
+        del batch
+        release_memory()

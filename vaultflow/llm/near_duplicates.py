@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultflow.llm.columns import mix
+from vaultflow.llm.columns import mix, released
 from vaultflow.llm.shingles import shingle_sets
 from vaultflow.operators.graph import connected_components
-from vaultflow.session import WorkFolder
+from vaultflow.session import WorkFolder, bound_batches
 
 SLOTS = 128
 BAND_SLOTS = 4
@@ -69,7 +69,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         done = 0
         waiting: list[np.ndarray] = []
         weight = 0
@@ -143,7 +143,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, partner, like = (np.concatenate(x) for x in zip(*found))
         return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(partner), pa.array(like)], ["doc", "partner", "likeness"])
 
-    for batch in batches:
+    for batch in released(batches):
         table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
         key = table.column("key").to_numpy() + table.column("part").to_numpy()
         last = len(key) - int(np.argmax(key[::-1] != key[-1])) if len(key) and (key != key[-1]).any() else 0
@@ -156,7 +156,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole shingle sets are alike enough."""
-    for batch in batches:
+    for batch in released(batches):
         linked = []
         for a, b in zip(shingle_sets(batch.column("text")), shingle_sets(batch.column("other"))):
             both = len(a) + len(b) - len(np.union1d(a, b))
@@ -199,7 +199,7 @@ def _compare(tile: pa.Table) -> pa.Table:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         found = [np.asarray(s, np.uint64).tobytes() for s in shingle_sets(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.binary())], ["doc", "shingles"])
 
@@ -269,6 +269,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shingles and is linked with nothing. Repeated rows share their component; a
     row without doc_id joins its text's component, or has none.
     """
+    bound_batches(docs.sparkSession)
     work = WorkFolder(docs.sparkSession, "near-duplicates")
     signed = work.keep(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary"), "signed")
     # one document stands for all with the same set

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultflow.llm.bpe import encoded_blocks, load_bpe, share_description
-from vaultflow.session import WorkFolder
+from vaultflow.session import WorkFolder, bound_batches
 
 CAPACITY = 2048
 END_TOKEN = 0
@@ -117,6 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     takes the remainder. A null or empty text is just its end token; repeated
     rows are packed once each; an empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     work = WorkFolder(docs.sparkSession, "packing")
     shared = share_description(docs, tokenizer)
     items = work.keep(docs.select("doc_id", "text").mapInArrow(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm.columns import flat_text, row_blocks
 from vaultflow.llm.shingles import WHITE, word_hashes
-from vaultflow.session import WorkFolder
+from vaultflow.session import WorkFolder, bound_batches
 
 STATISTICS = ("length", "capitals", "digits", "stops", "signs", "doubled_signs", "lines", "word_length", "repeated", "distinct")
 FEATURES = 160
@@ -84,6 +84,7 @@ class QualityModel:
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics...) of every whole text."""
+    bound_batches(docs.sparkSession)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = text_statistics(batch.column("text"))

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from vaultflow.llm.columns import BLOCK_BYTES, flat_text, mix, powers, ranges, row_blocks
-from vaultflow.session import WorkFolder
+from vaultflow.llm.columns import BLOCK_BYTES, flat_text, mix, powers, ranges, released, row_blocks
+from vaultflow.session import WorkFolder, bound_batches
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 64
@@ -79,7 +79,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         names = batch.column("row").to_numpy()
         data, offsets = flat_text(batch.column("text"))
         for first, end in row_blocks(offsets, SEGMENT_BYTES):
@@ -176,7 +176,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                            pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["anchor", "segment", "first", "last"])
 
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in released(batches):
         for at in range(0, len(batch), 500):
             waiting.append(batch.slice(at, 500))
             if sum(b.column("windows").to_numpy().sum() + MIN_BYTES * len(b) for b in waiting) < INDEX_BYTES:
@@ -233,7 +233,7 @@ def _repeated_in_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
             data = text.as_buffer()
             yield pa.RecordBatch.from_pylist([{**w, "bytes": data[w["start"]:w["start"] + w["windows"] + MIN_BYTES - 1].to_pybytes()} for w in wanted],
@@ -248,6 +248,7 @@ def row_key() -> Column:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(row, spans array<struct<a, b>>): byte ranges of each text that are covered by repeated windows."""
+    bound_batches(docs.sparkSession)
     work = WorkFolder(docs.sparkSession, "repeats")
     keyed = docs.select(row_key().alias("row"), "text").filter(F.octet_length("text") >= MIN_BYTES)
     found = work.keep(keyed.mapInArrow(_segment_rows, SEGMENT), "segments")
@@ -275,7 +276,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
+    for whole in released(batches):
         for first, end in row_blocks(flat_text(whole.column("text"))[1], CUT_BYTES):
             batch = whole.slice(first, end - first)
             out: dict[str, list] = {c: [] for c in RESULTS}

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from vaultflow.llm.columns import flat_text, row_blocks
 from vaultflow.llm.training import labelled_texts
+from vaultflow.session import bound_batches
 
 TRAINING_ROWS = 6_000  # of each class at most
 SHORTEST, LONGEST = 3, 9  # letters of a beginning
@@ -168,6 +169,7 @@ def _by_chance(toxic: int, ordinary: int, share: float) -> float:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled texts of each class; without toxic ones nothing is toxic."""
+    bound_batches(docs.sparkSession)
     sample = labelled_texts(docs, labels, "toxic", rows).select("text", F.least("label", F.lit(1)).alias("label"))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic_texts, ordinary_texts = sizes.get(1, 0), sizes.get(0, 0)
