@@ -22,6 +22,18 @@ RECOMMENDED_CONF = {
 }
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand rows to Python functions in batches of a few MB, unless the session was started with a size of its own.
+
+    Spark otherwise counts rows only, and ten thousand long texts can fill a worker's memory.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_BYTES):
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def build_session(master: str | None = None, app_name: str = "vaultflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
