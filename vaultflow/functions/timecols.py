@@ -7,16 +7,21 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch() -> Column:
+    """The start of epoch time, without a zone; a datetime would become a literal of the session's zone."""
+    return F.lit(EPOCH).cast("timestamp_ntz")
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds as a zone-less UTC timestamp, independent of session zone."""
-    return F.timestamp_add("SECOND", seconds, F.lit(EPOCH))
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def ntz_to_epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit(EPOCH), ts)
+    return F.timestamp_diff("SECOND", epoch(), ts)
 
 
 def iso_text(ts: Column) -> Column:

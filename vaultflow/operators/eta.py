@@ -28,7 +28,7 @@ RANGE_WEIGHT = 5.0  # settlements that a range's own rate must outweigh
 TURNS = 8
 SIDES = ("deposit", "redeem")
 LONGEST_HOURS = 87_600.0  # no prediction lies further ahead than ten years
-ETA_COLUMNS = (*VAULT_SIDE, "block_number", "log_index", "owner_address", "requested_at", "amount", "likely_by", "latest_by")
+ETA_COLUMNS = ("side", "chain_id", "vault_address", "block_number", "log_index", "owner_address", "requested_at", "amount", "likely_by", "latest_by")
 
 
 def all_requests(deposits: DataFrame, redeems: DataFrame) -> DataFrame:

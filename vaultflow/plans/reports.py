@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from vaultflow.functions.timecols import EPOCH, iso_text
+from vaultflow.functions.timecols import epoch, iso_text
 from vaultflow.operators.asof import Scan, ordered_scan
 from vaultflow.operators.positions import peer_transfers
 from vaultflow.operators.snapshots import DEFAULT_AS_OF, snapshot_as_of, time_range_filter
@@ -200,7 +200,7 @@ def feed_positions(activity: DataFrame) -> DataFrame:
     A running count over (user) in feed order, computed by ``ordered_scan``
     with day buckets so that a very active wallet is numbered by many tasks.
     """
-    keyed = (activity.withColumn("__ts", F.timestamp_diff("MICROSECOND", F.lit(EPOCH),
+    keyed = (activity.withColumn("__ts", F.timestamp_diff("MICROSECOND", epoch(),
                                                           F.col("event_timestamp")))
              .withColumn("__neg_chain", -F.col("chain_id")))
     day = F.floor(F.col("__ts") / F.lit(86_400_000_000)).cast("bigint")
