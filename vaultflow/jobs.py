@@ -349,6 +349,18 @@ def investor_statements(spark: SparkSession, base: str, as_of: dt.datetime = DEF
     return accounts.investor_statements(d.returns, d.settlements, as_of)
 
 
+def claim_entitlements(spark: SparkSession, base: str) -> DataFrame:
+    d = _data(spark, base)
+    requests = eta.all_requests(d.deposit_requests, d.redeem_requests)
+    return accounts.claim_entitlements(requests, lc.settle_requests(d.requests, d.settlements), d.settlements, d.returns)
+
+
+def daily_request_backlog(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    d = _data(spark, base)
+    canceled = lc.cancel_requests(d.requests.filter("side = 'deposit'"), d.signals)
+    return accounts.daily_request_backlog(d.requests, lc.settle_requests(d.requests, d.settlements), canceled, as_of)
+
+
 def redeem_liquidity(spark: SparkSession, base: str) -> DataFrame:
     return accounts.redeem_liquidity(_data(spark, base))
 
