@@ -27,7 +27,7 @@ from vaultflow.plans.event_store import EventStore
 from vaultflow.plans.refresh import job_root, publish_job
 from vaultflow.sources import deployments as dep
 from vaultflow.sources import logs as lg
-from vaultflow.sources.registry import VAULT_COLUMNS, seed_indexer_cursors
+from vaultflow.sources.registry import VAULT_COLUMNS, first_vault_reads, seed_indexer_cursors
 
 DEFAULT_AS_OF = sn.DEFAULT_AS_OF
 
@@ -361,6 +361,12 @@ def daily_request_backlog(spark: SparkSession, base: str, as_of: dt.datetime = D
     return accounts.daily_request_backlog(d.requests, lc.settle_requests(d.requests, d.settlements), canceled, as_of)
 
 
+def fund_structure_tvl(spark: SparkSession, base: str) -> DataFrame:
+    d = _data(spark, base)
+    tokens = first_vault_reads(d.vault_reads).withColumn("token_address", F.lower("asset"))
+    return accounts.fund_structure_tvl(reports.vault_metadata_report(d), tokens, d.latest)
+
+
 def redeem_liquidity(spark: SparkSession, base: str) -> DataFrame:
     return accounts.redeem_liquidity(_data(spark, base))
 

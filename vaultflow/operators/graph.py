@@ -1,6 +1,6 @@
-"""Connected components of an undirected edge list, as iterated joins.
+"""Connected components and reachable nodes of an edge list, as iterated joins.
 
-Edges are rewired in alternating star steps: first every node hands its
+For components, edges are rewired in alternating star steps: first every node hands its
 larger neighbours to its smallest one, then every node hands its smaller
 neighbours (and itself) to the smallest of them. Components stay connected,
 each step shortens paths, and the edges end as one star per component whose
@@ -66,3 +66,23 @@ def _small_star(links: DataFrame, group: list[str]) -> DataFrame:
     moved = (links.join(least, [*group, "u"]).filter("v != m")
              .select(*group, F.col("v").alias("u"), F.col("m").alias("v")))
     return moved.unionByName(least.select(*group, "u", F.col("m").alias("v"))).distinct()
+
+
+def reachable(edges: DataFrame, group: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
+    """(group..., src, dst) for every node and each node that its directed edges lead to, in any number of steps.
+
+    Each round joins the known ways with themselves, so their length doubles and the
+    number of rounds grows with the logarithm of the longest way. A node in a circle
+    reaches itself. Edges with a null end are ignored.
+    """
+    work = WorkFolder(edges.sparkSession, "reachable")
+    ways = work.keep(edges.select(*group, F.col(src).alias("src"), F.col(dst).alias("dst")).dropna(subset=["src", "dst"]).distinct(), "round0")
+    known, found, rounds = -1, ways.count(), 0
+    while found != known:
+        rounds += 1
+        onward = ways.select(*group, F.col("src").alias("dst"), F.col("dst").alias("end"))
+        longer = ways.join(onward, [*group, "dst"]).select(*group, "src", F.col("end").alias("dst"))
+        ways = work.keep(ways.unionByName(longer).distinct(), f"round{rounds}")
+        work.drop(f"round{rounds - 1}")
+        known, found = found, ways.count()
+    return ways
