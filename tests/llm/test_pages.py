@@ -31,5 +31,28 @@ def test_wrappers_around_the_article_stay():
         assert main_text(wrapped, frozenset()) == "Title Text", wrapped
 
 
+def test_names_within_the_article():
+    """Sections called after their own words stay; forms and boxes called after adverts or comments go."""
+    article = ("<article><h2 id='social-impact'>Impact</h2><section id='related-work'><p>Work</p></section><p class='share-price'>Price</p><h3 id='comments'>On notes</h3>"
+               "{}</article>")
+    for extra in ("<form><p>Write to us</p><label>Your email</label><input></form>", "<div class='comments'><p>Nice</p></div>", "<div class='share-buttons'>Share</div>",
+                  "<ul id='comment-list-12'><li>Nice</ul>", "<div class='x ad-slot'>Buy</div>"):
+        assert main_text(article.format(extra), frozenset()) == "Impact Work Price On notes", extra
+    assert main_text("<body><div><p>A longer text of the page</p></div><form><p>Write to us</p></form></body>", frozenset()) == "A longer text of the page"
+
+
+def test_tree_judges_text_within_the_article(spark):
+    """Boxes with names that say nothing go if they repeat, and stay if they don't; copies of one article prove nothing."""
+    def story(k, title):
+        return (f"<body><div class='zq'>Hello reader</div><article class='k{'abc'[k % 3]}'><h1 id='t-{k}'>{title}</h1><div class='b7 wx'>Get our letter every day</div>"
+                f"<p>Text of {title}</p><div class='yv'>Fact {title}</div></article></body>")
+
+    rows = [(k, "https://a.example/1", story(k % 3, f"number {k}")) for k in range(150)]
+    rows += [(1000 + k, "https://b.example/1", "<article><p>Same</p><div class='only'>Again and again</div></article>") for k in range(300)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"number {k} Text of number {k} Fact number {k}" for k in range(150))
+    assert all(found[1000 + k] == "Same Again and again" for k in range(300))
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
