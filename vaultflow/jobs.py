@@ -21,7 +21,7 @@ from vaultflow.operators import ingest as ing
 from vaultflow.operators import lifecycle as lc
 from vaultflow.operators import positions as pos
 from vaultflow.operators import snapshots as sn
-from vaultflow.plans import accounts, analytics, keeper, quality, reports, resume
+from vaultflow.plans import accounts, analytics, keeper, performance, quality, reports, resume
 from vaultflow.plans.context import VaultData
 from vaultflow.plans.event_store import EventStore
 from vaultflow.plans.refresh import job_root, publish_job
@@ -349,6 +349,16 @@ def investor_statements(spark: SparkSession, base: str, as_of: dt.datetime = DEF
     return accounts.investor_statements(d.returns, d.settlements, as_of)
 
 
+def investor_returns(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    d = _data(spark, base)
+    return performance.investor_returns(d.returns, d.settlements, as_of)
+
+
+def token_yield_index(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    d = _data(spark, base)
+    return performance.token_yield_index(d.settlements, first_vault_reads(d.vault_reads).withColumn("token_address", F.lower("asset")), as_of)
+
+
 def claim_entitlements(spark: SparkSession, base: str) -> DataFrame:
     d = _data(spark, base)
     requests = eta.all_requests(d.deposit_requests, d.redeem_requests)
