@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from sample_texts import ODD_TEXTS, prose, table
 from vaultflow.llm import queries
-from vaultflow.llm.language import identify_language, train_language
+from vaultflow.llm.language import BLOCK_ROWS, identify_language, train_language, trigram_counts
 from vaultflow.llm.quality import drop_poor, isotonic, quality_scores, text_statistics
 from vaultflow.llm.toxicity import ToxicityModel, Windows, drop_toxic, score_toxicity, train_toxicity, window_counts
 
@@ -53,6 +53,24 @@ def test_a_rare_language_is_learned(spark):
     assert model.languages == ("en", "ru")
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    known = [(k, prose(k, 30), "en") for k in range(400)]
+    strange = [(1000, "жук лес река поле " * 5, None), (1001, "zqx xqz qzx " * 9, None), (1002, "42", None)]
+    docs = spark.createDataFrame(known + strange, "doc_id long, text string, lang string")
+    model = train_language(docs)
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, model).collect()}
+    assert [found.pop(k) for k in (1000, 1001, 1002)] == ["und"] * 3 and list(found.values()).count("und") <= 4
+    everything = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, model, max_distance=1.0).collect()}
+    assert [k for k, lang in everything.items() if lang == "und"] == [1002]
+
+
+def test_many_short_texts_are_counted_in_small_blocks():
+    texts = [chr(97 + k % 26) + "b" for k in range(3 * BLOCK_ROWS + 5)]
+    blocks = list(trigram_counts(pa.array(texts)))
+    assert [len(b) for b in blocks] == [BLOCK_ROWS] * 3 + [5] and (np.concatenate(blocks).sum(1) == 2).all()
+    assert (np.concatenate(blocks)[26:] == np.concatenate(blocks)[:-26]).all()
+
+
 def test_toxic_words_anywhere_in_a_text():
     # made-up words stand for toxic ones
     windows = Windows(ToxicityModel(("grobwu", "坏坏词"), ("the", "and")))

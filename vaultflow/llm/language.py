@@ -5,7 +5,7 @@ is no letter as a word edge; counts are damped, weighted by inverse document
 frequency and normalised. Each language has several centroids, found by
 clustering its training texts, so that a language may have more than one kind
 of text. The nearest centroid by cosine decides; texts without letters, or
-further away than a given distance, are rejected as ``und``.
+further away than nearly all training texts are from theirs, are rejected as ``und``.
 """
 
 from __future__ import annotations
@@ -26,13 +26,15 @@ TRAINING_ROWS = 6_000  # of each language at most
 BUCKETS = 2048
 CENTROIDS = 4
 SHARPNESS = 20.0
+BLOCK_ROWS = 512  # texts counted at once, however short
+REJECTED = 0.002  # share of a language's training texts that lie further away than the distance it sets
 UNKNOWN = "und"
 
 
 def trigram_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of (texts, buckets) trigram counts; a text without letters is all zeros."""
     _, offsets = flat_text(column)
-    for first, end in row_blocks(offsets):
+    for first, end in ((at, min(at + BLOCK_ROWS, end)) for first, end in row_blocks(offsets) for at in range(first, end, BLOCK_ROWS)):
         texts = [(x or "").lower() for x in column.slice(first, end - first).to_pylist()]
         points = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32)
         letter = character_tables()[0][points] == LETTER
@@ -50,6 +52,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray  # inverse document frequencies
     centroids: np.ndarray  # (languages, centroids, buckets)
+    max_distance: float = 1.0  # cosine distance beyond which a text is in no known language
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _normalised(np.log1p(counts) * self.weights)
@@ -101,26 +104,30 @@ def train_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 
     def centres(own: pa.Table) -> pa.Table:
         vectors = _normalised((np.log1p(_counts(own).astype(np.float32)) * weights).astype(np.float32))
-        found = cluster_centres(vectors, CENTROIDS).astype(np.float64).tobytes()
-        return pa.table({"lang": own.column("lang").slice(0, 1), "centres": pa.array([found], pa.binary())})
+        found = cluster_centres(vectors, CENTROIDS).astype(np.float64)
+        near = (vectors @ found.T).max(1)[vectors.any(1)]
+        return pa.table({"lang": own.column("lang").slice(0, 1), "centres": pa.array([found.tobytes()], pa.binary()),
+                         "distance": pa.array([1 - float(np.quantile(near, REJECTED, method="lower")) if len(near) else 0.0])})
 
-    rows = sorted(table.groupBy("lang").applyInArrow(centres, "lang string, centres binary").collect())
+    rows = sorted(table.groupBy("lang").applyInArrow(centres, "lang string, centres binary, distance double").collect())
     table.unpersist()
     centroids = np.array([np.frombuffer(r["centres"]).reshape(CENTROIDS, BUCKETS) for r in rows])
-    return LanguageModel(tuple(r["lang"] for r in rows), weights, centroids)
+    return LanguageModel(tuple(r["lang"] for r in rows), weights, centroids, min(1.0, max(r["distance"] for r in rows) + 1e-6))
 
 
 def _counts(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint16).reshape(-1, BUCKETS)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, max_distance: float = 1.0) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, max_distance: float | None = None) -> DataFrame:
     """(doc_id, lang_pred, score) of every whole text.
 
     ``und`` with score 0 if the text is null or has no letter, if its cosine
-    distance from every centroid is over ``max_distance``, or if the model knows
-    no language. Ties go to the language that sorts first.
+    distance from every centroid is over ``max_distance`` (by default the model's
+    own; 1 rejects no text with letters), or if the model knows no language. Ties go
+    to the language that sorts first.
     """
+    limit = model.max_distance if max_distance is None else max_distance
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, max_distance: float
                     continue
                 near = model.similarities(counts)
                 odds = np.exp(SHARPNESS * (near - near.max(1, keepdims=True)))
-                known = counts.any(1) & (1 - near.max(1) <= max_distance)
+                known = counts.any(1) & ((1 - near.max(1) <= limit) | (limit >= 1))
                 names += [model.languages[k] if ok else UNKNOWN for k, ok in zip(near.argmax(1).tolist(), known.tolist())]
                 scores += np.where(known, 1 / odds.sum(1), 0.0).tolist()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],

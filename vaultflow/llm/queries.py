@@ -40,10 +40,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's language, learned from two thirds of the rows; ``held_out`` marks the others."""
+    """Every document's language, learned from two thirds of the rows; ``held_out`` marks the others.
+
+    Every text with a letter gets the nearest language, however far away it is.
+    """
     docs = documents(spark, folder)
     model = language.train_language(docs.filter(~in_fold("doc_id", 3, 1)))
-    return (language.identify_language(docs, model)
+    return (language.identify_language(docs, model, max_distance=1.0)
             .select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score"))
 
 
