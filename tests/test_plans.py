@@ -4,6 +4,7 @@ import pytest
 
 from conftest import data_dir
 from vaultflow import jobs
+from vaultflow.plans import keeper
 from vaultflow.plans.context import VaultData
 
 
@@ -33,3 +34,28 @@ def test_as_of_matches_window_by_bucket_not_by_vault_alone(spark):
     from vaultflow.operators.lifecycle import settle_requests
     plan = _plan(settle_requests(d.requests, d.settlements))
     assert "__bk" in plan  # the fact-sized window is partitioned by (group, range bucket)
+
+
+def test_a_model_reads_only_its_events_and_chain(spark):
+    d = VaultData(spark, data_dir("sf0.001"), materialize=False, events=["deposit_request"], chain_id=7707)
+    pushed = [line for line in d.deposit_facts._jdf.queryExecution().executedPlan().toString().splitlines() if "topic0" in line and "PushedFilters" in line]
+    assert pushed and all("EqualTo(chain_id,7707)" in line and "EqualTo(topic0," in line for line in pushed)
+    with pytest.raises(ValueError, match="transfer"):
+        d.transfers
+
+
+def test_fewer_events_leave_the_results_as_they_are(spark):
+    folder = data_dir("odd")
+    whole = VaultData(spark, folder)
+    for job, rows in ((jobs.build_deposit_requests, whole.deposit_requests), (jobs.build_vault_snapshots, whole.snapshots),
+                      (jobs.vault_work_flags, keeper.vault_work_flags(whole)), (jobs.peer_transfers, whole.peer_transfers),
+                      (jobs.derive_users, whole.users)):
+        found = job(spark, folder)
+        assert found.columns == rows.columns
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.collect())), job.__name__
+
+
+def test_one_chain_alone_gives_the_rows_of_that_chain(spark):
+    folder = data_dir("odd")
+    every = [r for r in jobs.integrated_position(spark, folder).collect() if r.chain_id == 7707]
+    assert every and sorted(map(repr, jobs.integrated_position(spark, folder, chain_id=7707).collect())) == sorted(map(repr, every))

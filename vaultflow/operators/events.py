@@ -9,6 +9,7 @@ whole-stage code generation with no Python in the hot path.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,6 +103,13 @@ EVENT_SPECS: tuple[EventSpec, ...] = (
 SPEC_BY_NAME = {spec.name: spec for spec in EVENT_SPECS}
 TOPIC_TO_SPEC = {spec.topic0: spec for spec in EVENT_SPECS}
 TRACKED_TOPICS: tuple[str, ...] = tuple(TOPIC_TO_SPEC)
+EVENT_TYPES = frozenset(spec.event_type for spec in EVENT_SPECS)
+
+
+def topics_of(event_types: Iterable[str]) -> tuple[str, ...]:
+    """The first topics of logs of these event types."""
+    return tuple(spec.topic0 for spec in EVENT_SPECS if spec.event_type in event_types)
+
 
 # Decoded argument columns and their Spark types.
 ARG_COLUMNS: tuple[tuple[str, str], ...] = (

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from vaultflow.operators.events import request_id_as_long
 from vaultflow.operators.ingest import accepted
 
+# The event types that each table is made from.
+REQUESTS = ("deposit_request", "redeem_request")
+SETTLEMENTS = ("settle_deposit", "settle_redeem")
+CLAIMS = ("deposit", "withdraw")
+CHANGES = ("rates_updated", "total_assets_updated", "state_updated", "paused", "unpaused")
+SIGNALS = ("deposit_canceled", "referral")
+TRANSFERS = ("transfer",)
+USERS = (*REQUESTS, *CLAIMS, "referral")
+
 BASE = ("chain_id", "vault_address", "block_number", "log_index", "event_timestamp")
 
 
@@ -37,7 +46,7 @@ def redeem_request_facts(decoded: DataFrame) -> DataFrame:
 
 def settlement_facts(decoded: DataFrame) -> DataFrame:
     """Deposit and redeem settlements with the vault totals after settling."""
-    return (_of(decoded, "settle_deposit", "settle_redeem")
+    return (_of(decoded, *SETTLEMENTS)
             .select(*BASE,
                     F.when(F.col("event_type") == "settle_deposit", F.lit("deposit"))
                     .otherwise(F.lit("redeem")).alias("settlement_type"),
@@ -48,7 +57,7 @@ def settlement_facts(decoded: DataFrame) -> DataFrame:
 
 def transfer_facts(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Share-token transfers, mints, burns and zero amounts included."""
-    return (_of(decoded, "transfer")
+    return (_of(decoded, *TRANSFERS)
             .select(*BASE, "from_address", "to_address", F.col("value").alias("amount"), *extra))
 
 
@@ -58,7 +67,7 @@ def claim_logs(decoded: DataFrame) -> DataFrame:
     Claims complete requests whatever their amounts; ``return_facts`` keeps
     only the positive ones.
     """
-    return (_of(decoded, "deposit", "withdraw")
+    return (_of(decoded, *CLAIMS)
             .select(*BASE, "transaction_hash",
                     F.when(F.col("event_type") == "deposit", F.lit("deposit"))
                     .otherwise(F.lit("withdraw")).alias("return_type"),
@@ -82,7 +91,7 @@ def vault_change_facts(decoded: DataFrame) -> DataFrame:
               .when(et == "state_updated",
                     F.element_at(F.array(F.lit("open"), F.lit("closing"), F.lit("closed")),
                                  F.col("state") + 1)))
-    return (_of(decoded, "rates_updated", "total_assets_updated", "state_updated", "paused", "unpaused")
+    return (_of(decoded, *CHANGES)
             .select(*BASE, kind.alias("change_kind"),
                     F.col("rate_new_management").alias("management_rate"),
                     F.col("rate_new_performance").alias("performance_rate"),
@@ -93,7 +102,7 @@ def vault_change_facts(decoded: DataFrame) -> DataFrame:
 def request_signal_facts(decoded: DataFrame) -> DataFrame:
     """Deposit cancels and referrals, which rewrite earlier requests."""
     is_cancel = F.col("event_type") == "deposit_canceled"
-    return (_of(decoded, "deposit_canceled", "referral")
+    return (_of(decoded, *SIGNALS)
             .select(*BASE,
                     F.when(is_cancel, F.lit("cancel")).otherwise(F.lit("referral")).alias("signal_type"),
                     request_id_as_long(F.col("request_id")).alias("request_id"),
@@ -106,7 +115,7 @@ def request_signal_facts(decoded: DataFrame) -> DataFrame:
 def derive_users(decoded: DataFrame) -> DataFrame:
     """One user per (chain, owner) seen in requests, claims or referrals."""
     from vaultflow.functions.ids import vault_id_col
-    seen = (_of(decoded, "deposit_request", "redeem_request", "deposit", "withdraw", "referral")
+    seen = (_of(decoded, *USERS)
             .filter(F.col("owner").isNotNull())
             .groupBy("chain_id", F.col("owner").alias("address"))
             .agg(F.min("event_timestamp").alias("created_at")))

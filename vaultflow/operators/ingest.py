@@ -12,6 +12,8 @@ the ingest.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,14 @@ def ingest_ranges(deployments: DataFrame, heads: DataFrame, headroom: int = DEFA
                     (F.col("head_block") - headroom).alias("to_block")))
 
 
-def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
+def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame, topics: Iterable[str] = TRACKED_TOPICS) -> DataFrame:
     """Tracked-topic logs of the vaults inside their ranges, never before a vault's genesis.
 
     Repeated rows are still present; ``dedup_decode`` removes them.
     """
     own = ranges.select("chain_id", F.col("vault_address").alias("address"), F.greatest("from_block", "genesis_block_number").alias("__from"),
                         F.col("to_block").alias("__to"))
-    return (raw_logs.filter(F.col("topic0").isin(list(TRACKED_TOPICS)))
+    return (raw_logs.filter(F.col("topic0").isin(list(topics)))
             .withColumn("address", F.lower("address"))
             .join(own, ["chain_id", "address"])
             .filter((F.col("block_number") >= F.col("__from")) & (F.col("block_number") <= F.col("__to")))
@@ -61,9 +63,9 @@ def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def vault_log_candidates(raw_logs: DataFrame, deployments: DataFrame, heads: DataFrame,
-                         headroom: int = DEFAULT_HEADROOM) -> DataFrame:
+                         headroom: int = DEFAULT_HEADROOM, topics: Iterable[str] = TRACKED_TOPICS) -> DataFrame:
     """Tracked-topic logs of active vaults inside [genesis, head − headroom], repeated rows included."""
-    return logs_in_ranges(raw_logs, ingest_ranges(deployments, heads, headroom))
+    return logs_in_ranges(raw_logs, ingest_ranges(deployments, heads, headroom), topics)
 
 
 def dedup_decode(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -84,9 +86,10 @@ def dedup_decode(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def decoded_vault_logs(raw_logs: DataFrame, blocks: DataFrame, heads: DataFrame,
-                       deployments: DataFrame, headroom: int = DEFAULT_HEADROOM) -> DataFrame:
+                       deployments: DataFrame, headroom: int = DEFAULT_HEADROOM,
+                       topics: Iterable[str] = TRACKED_TOPICS) -> DataFrame:
     """All kept vault logs with decoded arguments and their reject reason."""
-    return dedup_decode(vault_log_candidates(raw_logs, deployments, heads, headroom), blocks)
+    return dedup_decode(vault_log_candidates(raw_logs, deployments, heads, headroom, topics), blocks)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

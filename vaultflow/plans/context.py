@@ -8,11 +8,14 @@ the part of the model it touches, and Catalyst prunes the rest.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultflow.operators import facts, ingest, lifecycle, positions, snapshots
+from vaultflow.operators.events import EVENT_TYPES, topics_of
 from vaultflow.sources import deployments as dep
 from vaultflow.sources import registry
 from vaultflow.sources.logs import DEFAULT_HEADROOM
@@ -22,7 +25,8 @@ from vaultflow.sources.tables import InputTables
 
 class VaultData:
     def __init__(self, spark: SparkSession, base: str, headroom: int = DEFAULT_HEADROOM,
-                 materialize: bool = True, overrides: dict[str, DataFrame] | None = None):
+                 materialize: bool = True, overrides: dict[str, DataFrame] | None = None,
+                 events: Iterable[str] = EVENT_TYPES, chain_id: int | None = None):
         self.spark = spark
         self.inputs = InputTables(spark, base)
         self.headroom = headroom
@@ -30,6 +34,9 @@ class VaultData:
         # Input tables supplied as DataFrames instead of files (for example the
         # logs a stream has staged so far), or ``decoded_logs`` instead of raw ones.
         self.overrides = dict(overrides or {})
+        # Logs of other event types, or of other chains if one is given, are neither read nor decoded.
+        self.events = frozenset(events)
+        self.chain_id = chain_id
         self._work: WorkFolder | None = None
         self._tables = 0
 
@@ -85,63 +92,71 @@ class VaultData:
     def decoded(self) -> DataFrame:
         if "decoded_logs" in self.overrides:
             return self._cut(self.overrides["decoded_logs"])
-        return self._cut(ingest.decoded_vault_logs(self.raw_logs, self.blocks, self.heads,
-                                                   self.deployments, self.headroom))
+        logs = self.raw_logs if self.chain_id is None else self.raw_logs.filter(F.col("chain_id") == self.chain_id)
+        return self._cut(ingest.decoded_vault_logs(logs, self.blocks, self.heads, self.deployments, self.headroom,
+                                                   topics_of(self.events)))
+
+    def _logs(self, event_types: Iterable[str]) -> DataFrame:
+        """The decoded logs, if they hold all these event types."""
+        missing = sorted(set(event_types) - self.events)
+        if missing:
+            raise ValueError(f"this model was built without the events {', '.join(missing)}")
+        return self.decoded
 
     @cached_property
     def headers(self) -> DataFrame:
-        return ingest.ingest_vault_logs(self.decoded)
+        return ingest.ingest_vault_logs(self._logs(EVENT_TYPES))
 
     @cached_property
     def deposit_facts(self) -> DataFrame:
-        return facts.deposit_request_facts(self.decoded)
+        return facts.deposit_request_facts(self._logs(["deposit_request"]))
 
     @cached_property
     def redeem_facts(self) -> DataFrame:
-        return facts.redeem_request_facts(self.decoded)
+        return facts.redeem_request_facts(self._logs(["redeem_request"]))
 
     @cached_property
     def settlements(self) -> DataFrame:
-        return facts.settlement_facts(self.decoded)
+        return facts.settlement_facts(self._logs(facts.SETTLEMENTS))
 
     @cached_property
     def transfers(self) -> DataFrame:
-        return facts.transfer_facts(self.decoded)
+        return facts.transfer_facts(self._logs(facts.TRANSFERS))
 
     @cached_property
     def claims(self) -> DataFrame:
-        return facts.claim_logs(self.decoded)
+        return facts.claim_logs(self._logs(facts.CLAIMS))
 
     @cached_property
     def returns(self) -> DataFrame:
-        return facts.return_facts(self.decoded)
+        return facts.return_facts(self._logs(facts.CLAIMS))
 
     @cached_property
     def returns_tx(self) -> DataFrame:
         """Returns plus their transaction hash."""
-        return facts.return_facts(self.decoded, extra=("transaction_hash",))
+        return facts.return_facts(self._logs(facts.CLAIMS), extra=("transaction_hash",))
 
     @cached_property
     def transfers_tx(self) -> DataFrame:
-        return facts.transfer_facts(self.decoded, extra=("transaction_hash",))
+        return facts.transfer_facts(self._logs(facts.TRANSFERS), extra=("transaction_hash",))
 
     @cached_property
     def changes(self) -> DataFrame:
-        return facts.vault_change_facts(self.decoded)
+        return facts.vault_change_facts(self._logs(facts.CHANGES))
 
     @cached_property
     def signals(self) -> DataFrame:
-        return facts.request_signal_facts(self.decoded)
+        return facts.request_signal_facts(self._logs(facts.SIGNALS))
 
     @cached_property
     def users(self) -> DataFrame:
-        return facts.derive_users(self.decoded)
+        return facts.derive_users(self._logs(facts.USERS))
 
 
     # lifecycles ---------------------------------------------------------
     @cached_property
     def requests(self) -> DataFrame:
-        return lifecycle.request_rows(self.decoded)
+        return lifecycle.request_rows(self._logs(facts.REQUESTS))
 
     @cached_property
     def deposit_requests_tx(self) -> DataFrame:
