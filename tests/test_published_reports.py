@@ -76,3 +76,11 @@ def test_only_json_counts_as_metadata(spark):
 
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
     assert [r[0] for r in df.orderBy("k").select(reports.is_json(df.t)).collect()] == [valid(t) for t in texts]
+
+
+def test_long_strings_in_metadata_are_json(spark):
+    """Descriptions made up for the test; each is longer than a matcher that keeps every character on its stack can take."""
+    plain, escaped = "ä word " * 300_000, 'a "quoted" \\ word ' * 100_000
+    texts = [json.dumps({"description": plain}), json.dumps({"a": escaped, "b": 1}), json.dumps({"a": plain})[:-2], "{'a': '" + plain + "', 'a': 1}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    assert [r[0] for r in df.orderBy("k").select(reports.is_json(df.t)).collect()] == [True, True, False, False]
