@@ -30,3 +30,10 @@ def test_odd_vectors(spark):
     found = nearest_neighbours(table, F.col("vec_id") % 100 == 0).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 8, 0.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_queries_are_not_broadcast_once_for_every_block_of_rows(spark, capsys):
+    rows = spark.createDataFrame([(k, [float(k % 7), float(k)]) for k in range(300)], "vec_id long, embedding array<double>")
+    nearest_neighbours(rows, F.col("vec_id") % 100 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

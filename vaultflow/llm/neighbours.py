@@ -106,7 +106,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], forest, size: int, queries: bool)
         for at in range(0, len(batch), size):
             part = batch.slice(at, size)
             vectors = part.column("vector").flatten().to_numpy().astype(np.float64).reshape(len(part), -1)
-            leaves = np.array([forest.value.visited(v) for v in vectors]) if queries else forest.value.leaves(vectors)
+            leaves = np.packbits([forest.value.visited(v) for v in vectors], axis=1) if queries else forest.value.leaves(vectors)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()), "size": pa.array([len(part)], pa.int32()),
                 "ids": [part.column("id").to_numpy().astype(np.int64).tobytes()], "vectors": [vectors.tobytes()], "leaves": [leaves.tobytes()]})
@@ -131,14 +131,14 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, leaves: np.ndarray, q
     return ids[rows][best], distances[best]
 
 
-def _search(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], count: int, places: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in batch.to_pylist():
             ids, query_ids = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["query_ids"], np.int64)
             vectors = np.frombuffer(pair["vectors"], np.float64).reshape(len(ids), -1)
             queries = np.frombuffer(pair["query_vectors"], np.float64).reshape(len(query_ids), -1)
             leaves = np.frombuffer(pair["leaves"], np.uint8).reshape(len(ids), -1)
-            flags = np.frombuffer(pair["visited"], bool).reshape(len(query_ids), -1)
+            flags = np.unpackbits(np.frombuffer(pair["visited"], np.uint8).reshape(len(query_ids), -1), axis=1, count=places).astype(bool)
             squares = (vectors**2).sum(1)
             out: tuple[list, list, list] = ([], [], [])
             for at in range(0, len(query_ids), 64):
@@ -179,8 +179,10 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, id_column: str = "vec_
     # every block of queries goes to every block of rows: numbers of blocks, not of rows, multiply
     numbers = [r["block"] for r in row_blocks.select("block").collect()]
     spread = query_blocks.withColumn("block", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
-    found = (spread.join(row_blocks, "block").repartition(max(len(numbers), 1), "block")
-             .mapInArrow(lambda b: _search(b, count), "query_id long, vec_id long, score double"))
+    # they meet by shuffle: Spark sizes the queries before they are spread, and would broadcast every copy of them
+    parts, places = max(len(numbers), 1), forest.value.sizes.size
+    found = (spread.repartition(parts, "block").hint("merge").join(row_blocks.repartition(parts, "block"), "block")
+             .mapInArrow(lambda b: _search(b, count, places), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
