@@ -59,3 +59,11 @@ def test_one_chain_alone_gives_the_rows_of_that_chain(spark):
     folder = data_dir("odd")
     every = [r for r in jobs.integrated_position(spark, folder).collect() if r.chain_id == 7707]
     assert every and sorted(map(repr, jobs.integrated_position(spark, folder, chain_id=7707).collect())) == sorted(map(repr, every))
+
+
+def test_only_rejected_logs_keep_their_undecoded_data(spark):
+    """Accepted logs would carry it through every later step; rejected ones are quarantined whole."""
+    logs = VaultData(spark, data_dir("sf0.001")).decoded.select("reject_reason", "topic0", "data").collect()
+    assert any(r.reject_reason is None for r in logs)
+    assert all((r.topic0 is None) == (r.reject_reason is None) for r in logs)
+    assert all(r.data is None for r in logs if r.reject_reason is None)
