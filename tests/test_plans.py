@@ -72,6 +72,5 @@ def test_only_rejected_logs_keep_their_undecoded_data(spark):
 def test_generated_code_stays_small_enough_to_be_compiled(spark):
     """Java only interprets methods of more than 8000 bytes, and decoding has far more expressions than fit."""
     own = spark.newSession()
-    own.conf.set("spark.checkpoint.dir", spark.conf.get("spark.checkpoint.dir"))
     VaultData(own, data_dir("sf0.001"))
     assert int(own.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
