@@ -1,6 +1,7 @@
 """Redeem surges against adding up every request's window, in batch and streamed in any order."""
 
 import datetime as dt
+import glob
 import os
 import random
 from decimal import Decimal
@@ -61,6 +62,19 @@ def test_streamed_alerts_are_corrected_by_late_logs(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect())) != []
 
 
+def test_a_backlog_of_files_is_searched_once(spark, tmp_path, scratch):
+    """Every file has logs of most vaults; looking for alerts after some of them would do the same work again."""
+    src = data_dir("odd")
+    logs = pq.read_table(os.path.join(src, "raw_logs.parquet"))
+    for k in range(3):
+        pq.write_table(logs.take(pa.array(range(k, logs.num_rows, 3))), tmp_path / f"raw_logs_{k}.parquet")
+    found = stream_redeem_surges(spark, src, log_dir=str(tmp_path), root=scratch, threshold=0.001)
+    data = VaultData(spark, src)
+    batch = redeem_surges(data.redeem_facts, data.settlements, threshold=0.001)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect())) != []
+    assert len(glob.glob(f"{scratch}/tables/surges/version=*")) == 1
+
+
 def test_a_vault_whose_rows_all_go_has_none_left(spark, scratch):
     """What a late log withdraws, down to a vault's last row, is gone for readers too."""
     rows = spark.createDataFrame([(1, "0xa", 5), (1, "0xb", 6)], "chain_id int, vault_address string, n int")
